@@ -47,7 +47,7 @@ def events_cte(spec: TableSpec) -> str:
   SELECT * FROM {t}_ev WHERE op IN ('c','u','d') AND {spec.key} IS NOT NULL)"""
 
 
-def replica_cte(spec: TableSpec, until_ms: int | None = None) -> str:
+def replica_cte(spec: TableSpec, until_ms: int | str | None = None) -> str:
     """``<t>_replica``: one row per key with data, cdc_changed, cdc_time, cdc_seq and
     cdc_image_seq, from the snapshot and the applied events."""
     t = spec.name
