@@ -3,18 +3,14 @@ address, belong to one customer, transitively."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import normalise_text
 from tidemark.operators.components import connected_components, star_edges
 from tidemark.plans.shop import ShopData
 
 
-def normalise_text(c: Column) -> Column:
-    """Unicode NFC, trimmed, white-space runs collapsed to one space, lower-cased."""
-    return F.lower(F.trim(F.regexp_replace(F.normalize(c, "NFC"), r"\s+", " ")))
-
-
 def resolve_customers(orders: DataFrame) -> DataFrame:
     """Per order: customer_key (smallest order_id of its component) and component_size."""
     phone_edges = star_edges(orders, "order_id", [F.col("phone")])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.tables import CHANGE_RECORD_SCHEMA, RECORD_ID
+from tidemark.workspace import is_file
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
@@ -21,10 +22,17 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 def stream_change_log(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Records under ``path`` as a stream; each new file is picked up once."""
+    """Records under ``path`` as a stream; each new file is picked up once.
+
+    ``path`` is a folder of record files, or a single file (watched through its folder
+    with a file-name filter).
+    """
     reader = spark.readStream.schema(CHANGE_RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
