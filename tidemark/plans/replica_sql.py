@@ -47,19 +47,24 @@ def events_cte(spec: TableSpec) -> str:
   SELECT * FROM {t}_ev WHERE op IN ('c','u','d') AND {spec.key} IS NOT NULL)"""
 
 
-def replica_cte(spec: TableSpec, until_ms: int | str | None = None) -> str:
+def replica_cte(spec: TableSpec, until_ms: int | str | None = None, with_snapshot: bool = True) -> str:
     """``<t>_replica``: one row per key with data, cdc_changed, cdc_time, cdc_seq and
-    cdc_image_seq, from the snapshot and the applied events."""
+    cdc_image_seq, from the snapshot (unless left out) and the applied events."""
     t = spec.name
     cols = ", ".join(spec.columns)
     data = ", ".join(f"i.{c}" for c in spec.columns)
     until = "" if until_ms is None else f" WHERE ts_ms <= {until_ms}"
-    return f"""{events_cte(spec)},
-{t}_hist AS (
-  SELECT {cols}, CAST(-1 AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS op, CAST(NULL AS BIGINT) AS ts_ms
+    snapshot = (
+        f"""SELECT {cols}, CAST(-1 AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS op, CAST(NULL AS BIGINT) AS ts_ms
   FROM {_SNAPSHOT[t]}
   UNION ALL
-  SELECT {cols}, "offset" AS seq, op, ts_ms FROM {t}_applied{until}),
+  """
+        if with_snapshot
+        else ""
+    )
+    return f"""{events_cte(spec)},
+{t}_hist AS (
+  {snapshot}SELECT {cols}, "offset" AS seq, op, ts_ms FROM {t}_applied{until}),
 {t}_img AS (
   SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY seq DESC) AS rn
   FROM {t}_hist WHERE op IS DISTINCT FROM 'd'),

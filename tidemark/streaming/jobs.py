@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import CORRUPT, decode_changes, decode_payload, epoch_millis
 from tidemark.operators.merge import replica_view, snapshot_rows
-from tidemark.plans.monitoring import _HEAD_SCHEMA
+from tidemark.plans.monitoring import _HEAD_SCHEMA, _HEAD_SQL
+from tidemark.plans.replica_sql import ALL_REPLICAS_CTE, events_cte, replica_cte
 from tidemark.plans.shop import CHANGE_LOG_TABLE, REPLICATED, ShopData
 from tidemark.sources.changelog import for_topics, stage_change_log, stream_change_log
 from tidemark.streaming.replication import (
@@ -252,3 +253,41 @@ def enrich_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     await_all(spark, [q])
     return spark.read.parquet(out)
+
+
+BOOTSTRAP_THEN_STREAM_SQL = f"""WITH {ALL_REPLICAS_CTE}
+SELECT 'products' AS table_name, cdc_changed, count(*) AS rows FROM products_replica GROUP BY 2
+UNION ALL SELECT 'orders', cdc_changed, count(*) FROM orders_replica GROUP BY 2
+UNION ALL SELECT 'order_details', cdc_changed, count(*) FROM order_details_replica GROUP BY 2"""
+
+MULTI_TABLE_STREAMS_SQL = "WITH " + ",\n".join(replica_cte(s, with_snapshot=False) for s in REPLICATED) + """
+SELECT 'products' AS table_name, count(*) AS rows, count(*) FILTER (WHERE cdc_changed IS DISTINCT FROM 'deleted') AS live_rows,
+       count(*) FILTER (WHERE cdc_changed = 'deleted') AS deleted_rows FROM products_replica
+UNION ALL SELECT 'orders', count(*), count(*) FILTER (WHERE cdc_changed IS DISTINCT FROM 'deleted'),
+       count(*) FILTER (WHERE cdc_changed = 'deleted') FROM orders_replica
+UNION ALL SELECT 'order_details', count(*), count(*) FILTER (WHERE cdc_changed IS DISTINCT FROM 'deleted'),
+       count(*) FILTER (WHERE cdc_changed = 'deleted') FROM order_details_replica"""
+
+BATCH_REPORT_SQL = "WITH " + ",\n".join(events_cte(s) for s in REPLICATED) + """,
+tot AS (SELECT 'products' AS t, count(*) AS n FROM products_rec
+        UNION ALL SELECT 'orders', count(*) FROM orders_rec
+        UNION ALL SELECT 'order_details', count(*) FROM order_details_rec),
+ap AS (SELECT 'products' AS table_name, op FROM products_applied
+       UNION ALL SELECT 'orders', op FROM orders_applied
+       UNION ALL SELECT 'order_details', op FROM order_details_applied),
+k AS (SELECT table_name, CASE op WHEN 'c' THEN 'inserted' WHEN 'u' THEN 'updated' ELSE 'deleted' END AS kind,
+             count(*) AS events FROM ap GROUP BY ALL),
+s AS (SELECT t AS table_name, 'skipped' AS kind, n - (SELECT count(*) FROM ap WHERE ap.table_name = tot.t) AS events FROM tot)
+SELECT * FROM k UNION ALL SELECT * FROM s WHERE events > 0"""
+
+DEDUP_CHANGE_RECORDS_SQL = "SELECT DISTINCT key, value, topic, \"partition\", \"offset\", \"timestamp\", timestampType FROM change_log"
+
+WINDOWED_CHANGE_COUNTS_SQL = f"""WITH {_HEAD_SQL}
+SELECT topic, op, epoch_ms(ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000) AS window_start, count(*) AS records
+FROM t WHERE op IS NOT NULL GROUP BY ALL"""
+
+ENRICH_CHANGES_SQL = f"""WITH {events_cte(ORDER_DETAILS)}
+SELECT a."partition", a."offset", CASE a.op WHEN 'c' THEN 'inserted' ELSE 'updated' END AS cdc_changed,
+       a.order_detail_id, a.order_id, a.product_id, a.quantity, p.name AS product_name, p.price AS product_price
+FROM order_details_applied a LEFT JOIN catalog_products p ON a.product_id = p.product_id
+WHERE a.op IN ('c','u')"""
