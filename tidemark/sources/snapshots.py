@@ -33,7 +33,8 @@ def jdbc_snapshot_scan(
     are read as ``timestamp_ntz``.
     """
     props = dict(properties or {})
-    bounds_query = f"(SELECT MIN({spec.key}) AS lo, MAX({spec.key}) AS hi FROM {table}) b"
+    # Quoted so that case-sensitive column names (as Spark's JDBC writer creates) resolve.
+    bounds_query = f'(SELECT MIN("{spec.key}") AS lo, MAX("{spec.key}") AS hi FROM {table}) b'
     bounds = (
         spark.read.format("jdbc")
         .options(url=url, dbtable=bounds_query, **props)
@@ -41,8 +42,9 @@ def jdbc_snapshot_scan(
         .collect()[0]
     )
     reader = spark.read.format("jdbc").options(url=url, dbtable=table, preferTimestampNTZ="true", **props)
-    if bounds["lo"] is not None:
-        lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = bounds[0], bounds[1]
+    if lo is not None:
+        lo, hi = int(lo), int(hi)
         reader = reader.options(
             partitionColumn=spec.key,
             lowerBound=str(lo),
