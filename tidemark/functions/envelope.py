@@ -87,6 +87,16 @@ def parse_envelope(value_text: Column, spec: TableSpec) -> Column:
     return F.from_json(value_text, envelope_schema(spec), {"columnNameOfCorruptRecord": CORRUPT})
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed column that is computed once per row.
+
+    The optimizer would otherwise copy the parse into every predicate that reads one of
+    its fields when it pushes filters down. Generating the column (an ``explode`` of a
+    one-element array) stops that: filters on generated fields stay above the generator.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def is_json_object(env: Column) -> Column:
     """True when the parsed text was a JSON object.
 
@@ -131,7 +141,7 @@ def decode_changes(
     carries no change label.
     """
     env = F.col("_env")
-    parsed = records.withColumn("_env", parse_envelope(decode_payload(F.col("value")), spec))
+    parsed = with_parsed(records, parse_envelope(decode_payload(F.col("value")), spec), "_env")
     upsert_ops = ["c", "u", "r"] if snapshot_reads else ["c", "u"]
     key_value = F.when(env["op"].isin(*upsert_ops), env["after"][spec.key]).when(
         env["op"] == "d", env["before"][spec.key]
