@@ -102,7 +102,8 @@ def capture_to_change_records(spark: SparkSession, source_dir: str, target_dir:
     events = diff_versions(shop.snapshot(ORDERS), export, ORDERS)
     # Every export row carries the same export time; deletes have no export row, so the
     # one export instant (a single scalar) stamps all messages.
-    instant = export.agg(F.max(F.unix_millis(F.to_utc_timestamp(F.col("exported_at").cast("timestamp"), F.current_timezone())))).collect()[0][0]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    instant = export.agg(F.timestamp_diff("MILLISECOND", epoch, F.max("exported_at"))).collect()[0][0]
     msgs = encode_envelope(events, ORDERS, F.lit(instant)).withColumn("topic", F.lit(ORDERS.topic))
     root = target_dir or new_work_dir(spark, "capture-topics")
     path = f"{root}/{ORDERS.topic}"

@@ -71,11 +71,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def route_captured_tables(records: DataFrame, captured: DataFrame) -> DataFrame:
     """Keep records of captured topics, tag each with its table, once per record.
 
-    The capture list is a configuration table of a handful of rows, so it is joined as
-    a broadcast side; records of other topics (heartbeats) are dropped.
+    Records of other topics (heartbeats) are dropped. The join strategy is left to
+    adaptive execution, which broadcasts the capture list after measuring it.
     """
     tables = captured.select("topic", "table_name").dropDuplicates(["topic"])
-    kept = records.join(F.broadcast(tables), "topic", "inner")
+    kept = records.join(tables, "topic", "inner")
     return distinct_records(kept).select("table_name", "topic", "partition", "offset", "key", "value")
 
 
