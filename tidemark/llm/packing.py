@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -68,45 +68,60 @@ class OpenBins:
         return at
 
 
-class WordTokenizer(dict):
-    """Token ids of whole texts, by a cache of words (word: its ids, little-endian 32-bit).
+class Cache(dict):
+    """Results of ``make`` by key. When ``most`` are held they become the old half, from which
+    keys still in use come back."""
 
-    The vocabulary's tokenizer lower-cases, drops white space and never joins words, so each
-    distinct word is split once. Texts beyond the Latin script go through the tokenizer
-    itself, whose case rules differ from Python's there.
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.make, self.most = make, most
+        self.old: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.old.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.most:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
+class WordTokenizer:
+    """Token ids of whole texts, by caches of words (each with its ids, little-endian 32-bit).
+
+    The vocabulary's tokenizer lower-cases, drops white space and never joins words, so what
+    stands between white space is looked up whole, and each distinct word in it is split
+    once. Texts beyond the Latin script go through the tokenizer itself, whose rules for case
+    and white space differ from Python's there.
     """
 
     WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    PLAIN = regex.compile(r"[\x00-įĲ-ɏ‐-›€]*")
-    #: Words in the young part of the cache; when it's full it becomes the old part.
-    CACHED_WORDS = 400_000
+    PLAIN = regex.compile(r"[\x00-\x1b\x20-įĲ-ɏ‐-›€]*")
+    CACHED = 300_000
 
     def __init__(self, definition: str):
-        super().__init__()
         self.whole = Tokenizer.from_str(definition)
         self.whole.encode_special_tokens = True
-        self.old: dict[str, bytes] = {}
+        self.words, self.chunks = Cache(self._word, self.CACHED), Cache(self._chunk, self.CACHED)
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         # Byte-level vocabularies write each byte as a visible character.
         self.letters = {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.old.get(word)
-        if ids is None:
-            letters = "".join(map(self.letters.__getitem__, word.encode()))
-            ids = np.array([t.id for t in self.whole.model.tokenize(letters)], dtype="<u4").tobytes()
-        if len(self) >= self.CACHED_WORDS:
-            self.old = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
+    def _word(self, word: str) -> bytes:
+        letters = "".join(map(self.letters.__getitem__, word.encode()))
+        return np.array([t.id for t in self.whole.model.tokenize(letters)], dtype="<u4").tobytes()
+
+    def _chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.WORDS.findall(chunk)))
 
     def encode(self, text: str) -> np.ndarray:
         if not self.PLAIN.fullmatch(text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        words = self.WORDS.findall(unicodedata.normalize("NFC", text).lower())
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+        chunks = unicodedata.normalize("NFC", text).lower().split()
+        return np.frombuffer(b"".join(map(self.chunks.__getitem__, chunks)), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
