@@ -2,7 +2,7 @@
 
 Labels start at each node's own id and move to the smallest label among neighbours
 (one join and aggregate over the edges), followed by a pointer jump (a node takes its
-label's label), until no label changes. Each round is checkpointed to the shared
+label's label), until no label changes. Each round is written to the shared
 checkpoint folder, so lineage stays short and a lost executor recomputes one round only.
 Grouping edges are built as stars around each group's smallest member, never as all
 pairs within a group, so a group holding a third of all nodes adds one edge per member.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.workspace import checkpoint_root
+from tidemark.workspace import stored
 
 
 def star_edges(nodes: DataFrame, node: str, group: list) -> DataFrame:
@@ -25,13 +25,12 @@ def star_edges(nodes: DataFrame, node: str, group: list) -> DataFrame:
     return keyed.join(reps, gcols).select("src", "dst").filter(F.col("src") != F.col("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per node id (column ``id``): ``component`` = the smallest node id in its component."""
-    checkpoint_root(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.distinct().checkpoint()
-    labels = nodes.select(F.col("id"), F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    und = stored(und.distinct(), "edges")
+    labels = stored(nodes.select(F.col("id"), F.col("id").alias("component")), "components")
+    while True:
         # Smallest label among a node's neighbours (partial aggregate before the shuffle).
         offered = und.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.min("component").alias("_offer")
@@ -43,7 +42,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         jumped = step.alias("a").join(
             step.select(F.col("id").alias("_l"), F.col("component").alias("_ll")), F.col("a.component") == F.col("_l"), "left"
         ).select("id", F.least(F.col("component"), F.coalesce(F.col("_ll"), F.col("component"))).alias("component"))
-        jumped = jumped.checkpoint()
+        jumped = stored(jumped, "components")
         changed = (
             jumped.alias("n")
             .join(labels.alias("o"), "id")
@@ -53,5 +52,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
