@@ -12,13 +12,6 @@ from pyspark.sql import types as T
 
 from tidemark.tables import TableSpec
 
-# Change labels written to cdc_changed, by envelope op.
-CHANGE_LABELS = {"c": "inserted", "u": "updated", "d": "deleted"}
-APPLIED_OPS = ("c", "u", "d")
-
-# Skip reasons, in the order they are tested.
-SKIP_REASONS = ("null_value", "bad_json", "wrapped", "unknown_op", "null_key")
-
 CORRUPT = "_corrupt_record"
 
 SOURCE_SCHEMA = T.StructType(
@@ -101,7 +94,8 @@ def is_json_object(env: Column) -> Column:
     """True when the parsed text was a JSON object.
 
     Malformed text, arrays and scalars leave every field null and fill the corrupt-record
-    field. A valid object with one wrongly typed field keeps its other fields.
+    field. A valid object with one wrongly typed field keeps its other fields; so can text
+    that was cut off, which is told apart by parsing the whole of it.
     """
     parsed_any = (
         env["op"].isNotNull()
@@ -111,7 +105,7 @@ def is_json_object(env: Column) -> Column:
         | env["after"].isNotNull()
         | env["source"].isNotNull()
     )
-    return env.isNotNull() & (env[CORRUPT].isNull() | parsed_any)
+    return env.isNotNull() & (env[CORRUPT].isNull() | (parsed_any & F.try_parse_json(env[CORRUPT]).isNotNull()))
 
 
 def image_columns(env: Column, spec: TableSpec) -> list[Column]:

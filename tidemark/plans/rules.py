@@ -35,7 +35,7 @@ def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         checks.append((c, "out_of_range", (F.col(c) < SMALLINT_MIN) | (F.col(c) > SMALLINT_MAX)))
     for c, precision, scale in spec.numeric_limits:
         whole = F.lit(10).cast("decimal(38,0)") ** (precision - scale)
-        wrong_scale = F.col(c).cast(f"decimal(38,{scale})") != F.col(c)
+        wrong_scale = F.round(c, scale) != F.col(c)
         checks.append((c, "precision", (F.abs(F.col(c)) >= whole) | wrong_scale))
     broken = F.array(
         *[F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"))) for c, rule, cond in checks]
@@ -51,7 +51,8 @@ def column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot rows checked against the source table's column rules."""
     shop = ShopData(spark, source_dir)
-    frames = [column_violations(shop.snapshot(spec), spec) for spec in REPLICATED]
+    # As stored: conforming first would round away what the precision rule looks for.
+    frames = [column_violations(shop.table(SNAPSHOT_TABLES[spec.name]), spec) for spec in REPLICATED]
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -185,12 +186,12 @@ def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
         epoch_micros_to_timestamp(after["order_date"].try_cast("long")),
     ).otherwise(insert_time)
     out = inserts.select(
+        *RECORD_ID,
         after[ORDERS.key].try_cast("long").alias("order_id"),
-        "offset",
         status.alias("status"),
         order_date.alias("order_date"),
     )
-    return out.dropDuplicates(["offset"])
+    return out.dropDuplicates(RECORD_ID).select("order_id", "offset", "status", "order_date")
 
 
 APPLY_DEFAULTS_SQL = """WITH r AS (

@@ -24,7 +24,6 @@ from tidemark.sources.changelog import for_topics, stage_change_log, stream_chan
 from tidemark.streaming.replication import (
     ReplicationTarget,
     await_all,
-    read_quarantine,
     read_reports,
     start_replication,
 )
@@ -36,11 +35,23 @@ def _log_stream(spark: SparkSession, shop: ShopData, max_files: int | None = Non
     return stream_change_log(spark, shop.path(CHANGE_LOG_TABLE), max_files)
 
 
+def _load_once(target: ReplicationTarget, shop: ShopData) -> None:
+    """Store the snapshot as the replica's base, unless an earlier run on this root did.
+
+    A replica that exists already holds changes that its stream's checkpoint counts as done.
+    """
+    if not target.store.exists():
+        target.store.create(snapshot_rows(shop.snapshot(target.spec), target.spec))
+
+
 def replicate_table(spark: SparkSession, source_dir: str, spec: TableSpec, root: str | None = None) -> ReplicationTarget:
-    """Load a table's snapshot into its replica, then drain its change stream on top."""
+    """Load a table's snapshot into its replica, then drain its change stream on top.
+
+    A second run on the same ``root`` goes on from the stream's checkpoint.
+    """
     shop = ShopData(spark, source_dir)
     target = ReplicationTarget.under(spark, root or new_work_dir(spark, f"replicate-{spec.name}"), spec)
-    target.store.create(snapshot_rows(shop.snapshot(spec), spec))
+    _load_once(target, shop)
     q = start_replication(_log_stream(spark, shop), target)
     await_all(spark, [q])
     return target
@@ -69,32 +80,40 @@ def _state_counts(targets: list[ReplicationTarget]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def bootstrap_then_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def bootstrap_then_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load all three snapshots, then replay every table's stream from its first record.
 
     The snapshots are stored before any stream starts; the three streams then run
-    together in one session, each with its own checkpoint and quarantine.
+    together in one session, each with its own checkpoint and quarantine. A second run on
+    the same ``root`` goes on from there.
     """
     shop = ShopData(spark, source_dir)
-    root = new_work_dir(spark, "bootstrap")
+    root = root or new_work_dir(spark, "bootstrap")
     targets = [ReplicationTarget.under(spark, root, spec) for spec in REPLICATED]
     for t in targets:
-        t.store.create(snapshot_rows(shop.snapshot(t.spec), t.spec))
+        _load_once(t, shop)
     queries = [start_replication(_log_stream(spark, shop), t) for t in targets]
     await_all(spark, queries)
     return _state_counts(targets)
 
 
-def multi_table_streams(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One stream per keyed captured table, each from an empty replica; any failure fails."""
+def multi_table_streams(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """One stream per keyed captured table, each from an empty replica; any failure fails.
+
+    A captured table that has no declared columns is an error. A second run on the same
+    ``root`` goes on from the streams' checkpoints.
+    """
     shop = ShopData(spark, source_dir)
     captured = shop.captured_tables().filter(F.col("key_column").isNotNull()).select("table_name", "key_column")
     # The capture list is configuration (one row per table), read to start the streams.
-    names = [r["table_name"] for r in captured.collect() if r["table_name"] in TABLES]
-    root = new_work_dir(spark, "multi-table")
+    names = [r["table_name"] for r in captured.collect()]
+    if unknown := sorted(set(names) - set(TABLES)):
+        raise ValueError(f"captured tables without declared columns: {', '.join(unknown)}")
+    root = root or new_work_dir(spark, "multi-table")
     targets = [ReplicationTarget.under(spark, root, TABLES[n]) for n in names]
     for t in targets:
-        t.store.create_empty()
+        if not t.store.exists():
+            t.store.create_empty()
     queries = [start_replication(_log_stream(spark, shop), t) for t in targets]
     await_all(spark, queries)
     frames = []
@@ -113,6 +132,9 @@ def multi_table_streams(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+_STOPPED = "stopped after writing batch"
+
+
 class _Interrupted(RuntimeError):
     """Raised inside a batch to stop a stream after its write, before its commit."""
 
@@ -135,13 +157,14 @@ def checkpoint_resume(
 
     def crash(batch_id: int) -> None:
         if batch_id == stop_after_batch:
-            raise _Interrupted(f"stopped after writing batch {batch_id}")
+            raise _Interrupted(f"{_STOPPED} {batch_id}")
 
     first = start_replication(stream_change_log(spark, staged, 1), target, on_batch=crash)
     try:
         await_all(spark, [first])
-    except Exception:
-        pass  # the planned stop; the batch was written but not committed
+    except Exception as stop:
+        if _STOPPED not in str(stop):  # else the planned stop; the batch was written but not committed
+            raise
     second = start_replication(stream_change_log(spark, staged, 1), target)
     await_all(spark, [second])
     return replica_view(target.store.read(), ORDERS)
@@ -158,17 +181,14 @@ def batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_dir(spark, "batch-report")
     targets = [ReplicationTarget.under(spark, root, spec) for spec in REPLICATED]
     for t in targets:
-        t.store.create_empty()
+        if not t.store.exists():
+            t.store.create_empty()
     queries = [start_replication(_log_stream(spark, shop), t, dedup_records=True) for t in targets]
     await_all(spark, queries)
     reports = reduce(lambda a, b: a.unionByName(b), [read_reports(spark, t) for t in targets])
     return reports.groupBy("table_name", "kind").agg(F.sum("events").cast("bigint").alias("events"))
 
 
-def quarantine_of(spark: SparkSession, target: ReplicationTarget) -> DataFrame:
-    return read_quarantine(spark, target)
-
-
 def dedup_change_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The change stream with each broker record kept once, written to a table."""
     shop = ShopData(spark, source_dir)
