@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import read_table
+from tidemark.workspace import stored
 
 SHARD_ROWS = 8192
 QUERY_ROWS = 1024
@@ -92,7 +93,9 @@ def diverse(vectors: np.ndarray, of: np.ndarray, found: np.ndarray, near: np.nda
             covered[take, k + 1 :] |= between > near[take, k + 1 :]
     rank = np.where(chosen, 0, np.where(none, 2, 1)) * width + np.arange(width)
     order = np.argsort(rank, axis=1)[:, :most]
-    return np.where(np.take_along_axis(none, order, axis=1), -1, np.take_along_axis(found, order, axis=1))
+    out = np.full((n, most), -1)
+    out[:, : order.shape[1]] = np.where(np.take_along_axis(none, order, axis=1), -1, np.take_along_axis(found, order, axis=1))
+    return out
 
 
 def build(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -27,8 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import group_numbers, in_block_pairs, read_table, stored, whole_groups
-from tidemark.workspace import delete_own_path, new_work_dir
+from tidemark.llm.common import group_numbers, in_block_pairs, read_table, whole_groups
+from tidemark.workspace import delete_own_path, new_work_dir, stored
 
 MIN_BYTES = 400
 SPREAD = 300

@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import group_numbers, in_block_pairs, pick, read_table, stored, text_id, whole_groups
+from tidemark.llm.common import group_numbers, in_block_pairs, pick, read_table, text_id, whole_groups
 from tidemark.operators.components import connected_components
+from tidemark.workspace import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
