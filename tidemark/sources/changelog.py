@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tidemark.tables import CHANGE_RECORD_SCHEMA, RECORD_ID
 from tidemark.workspace import is_file
 
+#: Record files that one micro-batch takes on; a file is never split.
+BATCH_BYTES = 16 << 30
+
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """All records stored under ``path`` as one batch."""
@@ -20,16 +23,20 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_change_log(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> DataFrame:
     """Records under ``path`` as a stream; each new file is picked up once.
 
+    Micro-batches are bounded by bytes, or by files where their number is given.
+
     ``path`` is a folder of record files, or a single file (watched through its folder
     with a file-name filter).
     """
     reader = spark.readStream.schema(CHANGE_RECORD_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).load(folder)

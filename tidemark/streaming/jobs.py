@@ -183,7 +183,7 @@ def batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in targets:
         if not t.store.exists():
             t.store.create_empty()
-    queries = [start_replication(_log_stream(spark, shop), t, dedup_records=True) for t in targets]
+    queries = [start_replication(_log_stream(spark, shop), t, dedup_records=True, write_reports=True) for t in targets]
     await_all(spark, queries)
     reports = reduce(lambda a, b: a.unionByName(b), [read_reports(spark, t) for t in targets])
     return reports.groupBy("table_name", "kind").agg(F.sum("events").cast("bigint").alias("events"))

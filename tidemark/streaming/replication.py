@@ -1,8 +1,8 @@
 """Structured Streaming replication: change records in, merged replica segments out.
 
 Each micro-batch is decoded once (persisted), its skipped records go to a quarantine
-table, its applied events are reduced by the merge rule to one row per key and appended
-to the replica store, and a report row per change kind is written. Every output of a
+table, and its applied events are reduced by the merge rule to one row per key and appended
+to the replica store. On request a report row per change kind is written. Every output of a
 batch is written under that batch's id with overwrite, so a batch that runs again after
 a crash (written but not committed) replaces its own output, and the idempotent merge
 makes even a duplicate harmless. No state store is needed for the replica itself.
@@ -85,12 +85,13 @@ def apply_batch(
     batch_id: int,
     target: ReplicationTarget,
     snapshot_reads: bool = False,
-    write_reports: bool = True,
+    write_reports: bool = False,
 ) -> None:
     """Apply one micro-batch of raw records to the target (safe to repeat)."""
     spec = target.spec
     events = decode_changes(records, spec, snapshot_reads=snapshot_reads, keep_value=True)
-    events = events.persist(StorageLevel.MEMORY_AND_DISK)
+    # Only skipped records need their raw value.
+    events = events.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if events.isEmpty():
             return
@@ -112,6 +113,7 @@ def start_replication(
     processing_time: str = "10 seconds",
     dedup_records: bool = False,
     snapshot_reads: bool = False,
+    write_reports: bool = False,
     on_batch=None,
 ) -> StreamingQuery:
     """Start one table's replication stream over raw change records (a streaming frame).
@@ -125,7 +127,7 @@ def start_replication(
         stream = stream.dropDuplicates(RECORD_ID)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, target, snapshot_reads=snapshot_reads)
+        apply_batch(batch, batch_id, target, snapshot_reads=snapshot_reads, write_reports=write_reports)
         if on_batch is not None:
             on_batch(batch_id)
 
