@@ -11,8 +11,8 @@ from tidemark.operators.ranges import in_ranges, running_max, with_neighbours
 from tidemark.plans.replicas import purge_deleted
 from tidemark.operators.store import stored_schema
 from tidemark.sources.changelog import stream_change_log
-from tidemark.streaming import jobs, outputs
-from tidemark.tables import ORDERS, PRODUCTS
+from tidemark.streaming import jobs, outputs, views
+from tidemark.tables import ORDER_DETAILS, ORDERS, PRODUCTS
 
 NOON = 1772366400000
 
@@ -86,3 +86,22 @@ def test_document_writes_go_to_named_collections(spark, tmp_path):
     outputs.document_store_writes(spark, folder, target, {"orders": "sales_orders"})
     written = spark.read.parquet(f"{target}/sales_orders")
     assert rows_of(written.select("_id", "action", "orders.status", "cdc_changed")) == [(1, "replace", "new", "inserted"), (2, "flag", None, "deleted")]
+
+
+def test_documents_after_a_batch_ran_twice(spark, tmp_path):
+    """A line moves from order 1 to order 2; the batch stops after its write, before its commit."""
+    folder, root = str(tmp_path / "shop"), str(tmp_path / "view")
+    order = ("Ann", "x", "0123456789", None, "new")
+    spark.createDataFrame([(1, *order), (2, *order)], ORDERS.schema).write.parquet(f"{folder}/shop_orders.parquet")
+    spark.createDataFrame([], PRODUCTS.schema).write.parquet(f"{folder}/catalog_products.parquet")
+    lines = spark.sql("SELECT 7L AS order_detail_id, 1L AS order_id, 3L AS product_id, 2.00BD AS unit_price, 1 AS quantity, 0BD AS discount")
+    lines.write.parquet(f"{folder}/order_lines.parquet")
+    moved = {"order_detail_id": 7, "order_id": 2, "product_id": 3, "unit_price": 2.0, "quantity": 1, "discount": 0.0}
+    write_log(spark, folder, [record(ORDER_DETAILS.topic, {"order_detail_id": 7}, {"before": None, "after": moved, "op": "u", "ts_ms": NOON}, 5)])
+    first = rows_of(views.order_documents_stream(spark, folder, root))
+    # Without the batch's commit mark (made by this test's own run) the next run repeats it.
+    for name in ("0", ".0.crc"):
+        os.remove(f"{root}/_checkpoint/commits/{name}")
+    again = views.order_documents_stream(spark, folder, root)
+    assert rows_of(again) == first
+    assert {r["order_id"]: len(r["lines"]) for r in again.collect()} == {1: 0, 2: 1}

@@ -83,7 +83,7 @@ class ReplicaStore:
         self._write(merged_rows, self._segment_path(gen, batch_id + 1))
 
     # reads -------------------------------------------------------------------
-    def read_segments(self) -> DataFrame:
+    def read_segments(self, before_batch: int | None = None) -> DataFrame:
         gen = self.generation()
         if gen is None:
             return self.spark.createDataFrame([], stored_schema(self.spec))
@@ -91,12 +91,17 @@ class ReplicaStore:
         return (
             self.spark.read.schema(stored_schema(self.spec))
             .parquet(f"{self.root}/gen={gen}")
+            .filter("true" if before_batch is None else f"seg <= {before_batch}")
             .select(*cols)
         )
 
-    def read(self) -> DataFrame:
-        """Stored rows merged to one row per key (hidden deletes included)."""
-        return merge(self.read_segments(), self.spec)
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """Stored rows merged to one row per key (hidden deletes included).
+
+        ``before_batch`` leaves out that batch and later ones, which a batch that runs again
+        has already stored.
+        """
+        return merge(self.read_segments(before_batch), self.spec)
 
     # maintenance ---------------------------------------------------------------
     def rewrite(self, rows: DataFrame) -> None:
