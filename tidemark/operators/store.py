@@ -4,6 +4,7 @@ Layout under a replica's root folder::
 
     gen=<g>/seg=0/        base rows (a snapshot load or a compaction result)
     gen=<g>/seg=<n>/      one merged micro-batch each (n = batch id + 1)
+    gen=<g>/seg=-<n>/     rows added outside the stream, such as recovered changes
 
 A write costs only the size of its batch; a replayed batch rewrites its own segment, and
 even a duplicate segment is harmless because the merge rule is idempotent. A read applies
@@ -82,6 +83,14 @@ class ReplicaStore:
             raise RuntimeError(f"replica {self.root} has no base; create it first")
         self._write(merged_rows, self._segment_path(gen, batch_id + 1))
 
+    def amend(self, merged_rows: DataFrame) -> None:
+        """Store merged rows that no batch brought, under a number no batch will take."""
+        gen = self.generation()
+        if gen is None:
+            raise RuntimeError(f"replica {self.root} has no base; create it first")
+        segments = [n for n in list_children(self.spark, f"{self.root}/gen={gen}") if n.startswith("seg=")]
+        self._write(merged_rows, self._segment_path(gen, min(int(n[len("seg=") :]) for n in segments) - 1))
+
     # reads -------------------------------------------------------------------
     def read_segments(self, before_batch: int | None = None) -> DataFrame:
         gen = self.generation()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from tidemark.tables import ORDER_DETAILS, ORDERS, PRODUCTS, TableSpec
 
-_SNAPSHOT = {"products": "catalog_products", "orders": "shop_orders", "order_details": "order_lines"}
+SNAPSHOTS = {"products": "catalog_products", "orders": "shop_orders", "order_details": "order_lines"}
 
 
 def _image_expr(spec: TableSpec, name: str) -> str:
@@ -56,7 +56,7 @@ def replica_cte(spec: TableSpec, until_ms: int | str | None = None, with_snapsho
     until = "" if until_ms is None else f" WHERE ts_ms <= {until_ms}"
     snapshot = (
         f"""SELECT {cols}, CAST(-1 AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS op, CAST(NULL AS BIGINT) AS ts_ms
-  FROM {_SNAPSHOT[t]}
+  FROM {SNAPSHOTS[t]}
   UNION ALL
   """
         if with_snapshot

@@ -25,6 +25,7 @@ from tidemark.streaming.replication import (
     ReplicationTarget,
     await_all,
     read_reports,
+    start_on_disk,
     start_replication,
 )
 from tidemark.tables import ORDER_DETAILS, ORDERS, PRODUCTS, RECORD_ID, TABLES, TableSpec
@@ -35,7 +36,7 @@ def _log_stream(spark: SparkSession, shop: ShopData, max_files: int | None = Non
     return stream_change_log(spark, shop.path(CHANGE_LOG_TABLE), max_files)
 
 
-def _load_once(target: ReplicationTarget, shop: ShopData) -> None:
+def load_once(target: ReplicationTarget, shop: ShopData) -> None:
     """Store the snapshot as the replica's base, unless an earlier run on this root did.
 
     A replica that exists already holds changes that its stream's checkpoint counts as done.
@@ -51,7 +52,7 @@ def replicate_table(spark: SparkSession, source_dir: str, spec: TableSpec, root:
     """
     shop = ShopData(spark, source_dir)
     target = ReplicationTarget.under(spark, root or new_work_dir(spark, f"replicate-{spec.name}"), spec)
-    _load_once(target, shop)
+    load_once(target, shop)
     q = start_replication(_log_stream(spark, shop), target)
     await_all(spark, [q])
     return target
@@ -91,7 +92,7 @@ def bootstrap_then_stream(spark: SparkSession, source_dir: str, root: str | None
     root = root or new_work_dir(spark, "bootstrap")
     targets = [ReplicationTarget.under(spark, root, spec) for spec in REPLICATED]
     for t in targets:
-        _load_once(t, shop)
+        load_once(t, shop)
     queries = [start_replication(_log_stream(spark, shop), t) for t in targets]
     await_all(spark, queries)
     return _state_counts(targets)
@@ -194,16 +195,15 @@ def dedup_change_records(spark: SparkSession, source_dir: str) -> DataFrame:
     shop = ShopData(spark, source_dir)
     root = new_work_dir(spark, "dedup")
     out = f"{root}/records"
-    q = (
+    writer = (
         _log_stream(spark, shop)
         .dropDuplicates(RECORD_ID)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    await_all(spark, [q])
+    await_all(spark, [start_on_disk(spark, writer)])
     return spark.read.schema(_log_stream(spark, shop).schema).parquet(out)
 
 
@@ -229,14 +229,13 @@ def windowed_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    q = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    await_all(spark, [q])
+    await_all(spark, [start_on_disk(spark, writer)])
     return spark.read.parquet(out)
 
 
@@ -263,14 +262,13 @@ def enrich_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         "product_name",
         "product_price",
     )
-    q = (
+    writer = (
         enriched.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
-    await_all(spark, [q])
+    await_all(spark, [start_on_disk(spark, writer)])
     return spark.read.parquet(out)
 
 

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.functions.envelope import decode_changes
 from tidemark.operators.merge import event_rows, merge
@@ -28,14 +28,21 @@ from tidemark.workspace import path_exists
 KINDS = ("inserted", "updated", "deleted", "skipped")
 SAMPLE_KEYS = 5
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass
 class ReplicationTarget:
-    """Where one table's stream writes: replica store, quarantine, reports, checkpoint."""
+    """Where one table's stream writes: replica store, quarantine, reports, checkpoint.
+
+    ``recovered`` lists the quarantined records that were applied later.
+    """
 
     spec: TableSpec
     store: ReplicaStore
     quarantine: str
+    recovered: str
     reports: str
     checkpoint: str
 
@@ -46,6 +53,7 @@ class ReplicationTarget:
             spec=spec,
             store=ReplicaStore(spark, f"{base}/replica", spec),
             quarantine=f"{base}/quarantine",
+            recovered=f"{base}/recovered",
             reports=f"{base}/reports",
             checkpoint=f"{base}/_checkpoint",
         )
@@ -105,6 +113,19 @@ def apply_batch(
         events.unpersist()
 
 
+def start_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose keyed state lives in RocksDB, so that it may outgrow memory.
+
+    A query copies the session's settings when it starts; the session's own are put back.
+    """
+    before = spark.conf.get(_STATE_PROVIDER)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_PROVIDER, before)
+
+
 def start_replication(
     records: DataFrame,
     target: ReplicationTarget,
@@ -133,7 +154,8 @@ def start_replication(
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", target.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.queryName(f"replicate_{target.spec.name}_{abs(hash(target.checkpoint)) % 10**8}").start()
+    writer = writer.queryName(f"replicate_{target.spec.name}_{abs(hash(target.checkpoint)) % 10**8}")
+    return start_on_disk(records.sparkSession, writer) if dedup_records else writer.start()
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
@@ -157,14 +179,18 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 
 def read_quarantine(spark: SparkSession, target: ReplicationTarget) -> DataFrame:
+    """Skipped records, each once, without those recovered since."""
     schema = "topic string, partition int, offset bigint, reason string, value binary"
     if not path_exists(spark, target.quarantine):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target.quarantine).dropDuplicates(RECORD_ID)
+    skipped = spark.read.schema(schema).parquet(target.quarantine).drop("batch").dropDuplicates(RECORD_ID)
+    if path_exists(spark, target.recovered):
+        skipped = skipped.join(spark.read.parquet(target.recovered), RECORD_ID, "left_anti")
+    return skipped
 
 
 def read_reports(spark: SparkSession, target: ReplicationTarget) -> DataFrame:
     schema = "batch_id bigint, table_name string, kind string, events bigint, sample_keys array<bigint>"
     if not path_exists(spark, target.reports):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target.reports)
+    return spark.read.schema(schema).parquet(target.reports).drop("batch")
