@@ -27,6 +27,20 @@ def test_recall_of_vector_search(spark, monkeypatch):
     assert len(found) == 100 and hits >= 0.9 * 2000
 
 
+def test_vector_with_more_copies_than_a_search_holds(spark):
+    v = np.random.default_rng(5).normal(size=(1500, 16))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    v[::3] = v[0]
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(v)], "vec_id long, vector array<double>")
+    found = {}
+    for r in hnsw.nearest(rows, rows.filter("vec_id % 20 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert len(found) == 75
+    for q, ids in found.items():
+        score = np.round(v @ v[q], 9)
+        assert ids == sorted((i for i in range(1500) if i != q), key=lambda i: (-score[i], i))[:20]
+
+
 def test_few_vectors(spark):
     three = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, vector array<double>")
     got = hnsw.nearest(three, three.filter("vec_id = 0")).orderBy("rank").collect()

@@ -4,6 +4,9 @@ Each shard of vectors gets a hierarchical navigable small-world graph, kept as f
 neighbour positions. Vectors enter the graph in batches that grow with it; the members of a
 batch are searched together, one matrix operation per step. Queries walk every shard's graph
 and the shards' results are merged. Shards and blocks of queries have bounded sizes.
+
+Equal vectors are one member of a graph, which carries their smallest ids. Copies of their own
+would fill each other's links and every search near them.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table
+from tidemark.llm.common import read_table, root_of
 from tidemark.workspace import stored
 
 SHARD_ROWS = 8192
@@ -188,17 +191,34 @@ def usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """Each different ``vector`` once, with ``vec_ids``: its ``most`` smallest ids in order.
+
+    Ids are dealt into parts first, so that a vector with very many copies is spread over tasks.
+    """
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(root_of(rows.count()))).alias("part")
+
+    def least(ids: Column) -> Column:
+        return F.slice(F.sort_array(ids), 1, most).alias("vec_ids")
+
+    parts = rows.groupBy("vector", part).agg(least(F.collect_list("vec_id")))
+    return parts.groupBy("vector").agg(least(F.flatten(F.collect_list("vec_ids"))))
+
+
 def index_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """One row per shard: ``shard`` and ``graph``, its ids, vectors and flat neighbour arrays."""
+    """One row per shard of distinct vectors: ``shard`` and ``graph``, its vectors, their ids
+    (``ids``, of which each vector has ``copies``) and flat neighbour arrays."""
 
     def make(shard: tuple, own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("vec_id")
+        ids, copies = np.concatenate(own["vec_ids"].tolist()), own["vec_ids"].map(len).to_numpy()
         vectors = np.array(own["vector"].tolist())
         layers = build(lifted(vectors).astype(np.float32))
         flat = {f"{kind}{i}": a for i, (m, k) in enumerate(layers) for kind, a in (("members", m), ("links", k.astype(np.int32)))}
-        return pd.DataFrame({"shard": [shard[0]], "graph": [_packed(ids=own["vec_id"].to_numpy(), vectors=vectors, **flat)]})
+        return pd.DataFrame({"shard": [shard[0]], "graph": [_packed(ids=ids, copies=copies, vectors=vectors, **flat)]})
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    first = rows.withColumn("vec_id", F.get("vec_ids", F.lit(0)))
+    dealt = first.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     return dealt.groupBy("shard").applyInPandas(make, "shard int, graph binary")
 
 
@@ -206,11 +226,12 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, ``rank`` (from 1), vec_id, ``score``.
 
     Both tables have vec_id and vector, all of one dimension. A vector isn't its own neighbour.
-    The score is the inner product in double precision; ties go to the smaller vec_id.
+    The score is the inner product in double precision; ties go to the smaller vec_id, among
+    all copies of a vector that was found.
     Where there are no more than ``k`` candidates, all are returned.
     """
     spark = rows.sparkSession
-    rows = stored(rows, "vectors")
+    rows = stored(distinct_vectors(rows, k + 1), "vectors")  # one may be the query itself
     shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
     index = stored(index_shards(rows, shards), "vector-index")
     blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
@@ -229,15 +250,27 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         for batch in batches:
             for graph, asked_here in zip(batch["graph"], batch["queries"]):
                 own, ask = np.load(io.BytesIO(graph)), np.load(io.BytesIO(asked_here))
-                ids, vectors = own["ids"], own["vectors"]
+                ids, copies, vectors = own["ids"], own["copies"], own["vectors"]
+                first = np.cumsum(copies) - copies
                 layers = [(own[f"members{i}"], own[f"links{i}"]) for i in range(sum(n.startswith("links") for n in own.files))]
                 lift = lifted(vectors).astype(np.float32)
                 points = np.hstack([ask["vectors"], np.zeros((len(ask["ids"]), 1))]).astype(np.float32)
                 found = search(lift, layers, points, max(SEARCH_WIDTH, 2 * k))
                 query, place = np.nonzero(found >= 0)
                 at = found[query, place]
-                score = np.einsum("ij,ij->i", ask["vectors"][query], vectors[at])
-                out = pd.DataFrame({"query_id": ask["ids"][query], "vec_id": ids[at], "score": score})
+                score = np.full(found.shape, -np.inf)
+                score[query, place] = np.einsum("ij,ij->i", ask["vectors"][query], vectors[at])
+                # Each vector has an id at least, so none after the first k + 1 and their equals counts.
+                last = -np.sort(-score, axis=1)[:, min(k, score.shape[1] - 1)]
+                query, place = np.nonzero((found >= 0) & (score >= last[:, None]))
+                at = found[query, place]
+                many = copies[at]
+                copy = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                out = pd.DataFrame({
+                    "query_id": np.repeat(ask["ids"][query], many),
+                    "vec_id": ids[np.repeat(first[at], many) + copy],
+                    "score": np.repeat(score[query, place], many),
+                })
                 out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
                 yield out.groupby("query_id").head(k)
 
