@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing, in Spark expressions only.
 
-Every run of five words is hashed. From each window of consecutive hashes the smallest is
-kept (the rightmost of equals), with its word position. Two texts that share a run of at
-least ``SHINGLE_WORDS + WINDOW - 1`` words therefore always share a kept hash.
+White space is dropped and every run of ``RUN_CHARS`` characters is hashed, so that short texts
+and scripts without spaces between words have many runs too. From each window of consecutive
+hashes the smallest is kept (the rightmost of equals), with its position. Two texts that share
+at least ``RUN_CHARS + WINDOW - 1`` characters in a row therefore always share a kept hash.
 """
 
 from __future__ import annotations
@@ -12,31 +13,31 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import SPACE, bind, read_table, shuffle_partitions
 
-SHINGLE_WORDS = 5
+RUN_CHARS = 12
 WINDOW = 16
 LAST = 2**31 - 1
 #: The bits of a packed value that hold the hash.
 HASH_HALF = -(2**32)
 
 
-def selected(text: Column, shingle_words: int = SHINGLE_WORDS, window: int = WINDOW) -> Column:
+def selected(text: Column, run_chars: int = RUN_CHARS, window: int = WINDOW) -> Column:
     """The kept hashes of a text, in order of position, each packed with its position.
 
     The upper half of a packed value is the hash, the lower half counts positions down, so
     that the smallest value of a window is the smallest hash and of equal hashes the
     rightmost. ``window`` is a power of two: minima of windows of one, two, four ... hashes
-    are combined. Texts of fewer words than a run give one hash of all words; texts without
-    words give none.
+    are combined. Positions count characters other than white space. Texts with fewer of them
+    than a run give one hash of all; texts with none give none.
     """
-    plain = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), F.lit(SPACE + "+"), F.lit(" ")))
-    word_hashes = F.transform(F.filter(F.split(plain, F.lit(" "), 0), lambda w: w != ""), lambda w: F.xxhash64(w))
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), F.lit(SPACE + "+"), F.lit(""))
+    char_hashes = F.when(plain != "", F.transform(F.split(plain, F.lit("")), lambda c: F.xxhash64(c)))
 
     def runs(h: Column) -> Column:
         last = F.lit(LAST).cast("long")
-        places = F.sequence(last, last - F.greatest(F.size(h) - shingle_words, F.lit(0)), F.lit(-1).cast("long"))
+        places = F.sequence(last, last - F.greatest(F.size(h) - run_chars, F.lit(0)), F.lit(-1).cast("long"))
 
         def packed(place: Column, i: Column) -> Column:
-            run = F.xxhash64(*[F.get(h, i + k) for k in range(shingle_words)])
+            run = F.xxhash64(*[F.get(h, i + k) for k in range(run_chars)])
             return run.bitwiseAND(F.lit(HASH_HALF)).bitwiseOR(place)
 
         return F.when(F.size(h) > 0, F.transform(places, packed))
@@ -44,7 +45,7 @@ def selected(text: Column, shingle_words: int = SHINGLE_WORDS, window: int = WIN
     def halved(step: int):
         return lambda p: F.zip_with(p, F.slice(p, step + 1, F.size(p)), lambda a, b: F.least(a, b))
 
-    minima = bind(word_hashes, runs)
+    minima = bind(char_hashes, runs)
     step = 1
     while step < window:
         minima = bind(minima, halved(step))
