@@ -13,9 +13,11 @@ is certainly right, until its words meet those already encoded. From there on bo
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_ROWS = 4096
 
 #: This bit marks the first token of a word (what the tokenizer never joins to its neighbours).
-FIRST = np.uint32(1 << 31)
+MARK = 1 << 31
+FIRST = np.uint32(MARK)
 #: Tokens of the right-hand side that a join encodes again at first.
 JOIN_TOKENS = 16
 
@@ -82,8 +85,8 @@ class ChunkTokenizer:
 
     def _part(self, text: str) -> bytes:
         found = self.whole.encode(text, add_special_tokens=False)
-        ids, words = np.array(found.ids, dtype="<u4"), np.array(found.word_ids, dtype=np.int64)
-        return (ids | np.where(np.diff(words, prepend=-1) != 0, FIRST, np.uint32(0))).astype("<u4").tobytes()
+        ids, words = found.ids, found.word_ids
+        return struct.pack(f"<{len(ids)}I", *[i if w == before else i | MARK for i, w, before in zip(ids, words, chain((None,), words))])
 
     def encode(self, text: str) -> np.ndarray:
         """Marked ids of a text that stands alone."""
