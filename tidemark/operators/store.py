@@ -1,25 +1,17 @@
-"""Replica storage: merge-on-read Parquet segments with generation-based compaction.
+"""Replica storage: merged rows in hash buckets of the table's key.
 
-Layout under a replica's root folder::
-
-    gen=<g>/seg=0/        base rows (a snapshot load or a compaction result)
-    gen=<g>/seg=<n>/      one merged micro-batch each (n = batch id + 1)
-    gen=<g>/seg=-<n>/     rows added outside the stream, such as recovered changes
-
-A write costs only the size of its batch; a replayed batch rewrites its own segment, and
-even a duplicate segment is harmless because the merge rule is idempotent. A read applies
-the merge rule over every segment of the newest complete generation. Compaction writes
-the merged rows as the base of the next generation before anything older is dropped.
+How parts are stored, read and compacted is described in :mod:`tidemark.operators.buckets`.
+The merge rule reduces them; it is idempotent, so even a batch stored twice is harmless.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from tidemark.operators.buckets import BucketedTable
 from tidemark.operators.merge import MERGE_COLUMNS, merge
 from tidemark.tables import TableSpec
-from tidemark.workspace import delete_own_path, list_children, path_exists
 
 
 def stored_schema(spec: TableSpec) -> T.StructType:
@@ -32,105 +24,12 @@ def stored_schema(spec: TableSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-class ReplicaStore:
-    """One replica table kept as merge-on-read segments."""
+class ReplicaStore(BucketedTable):
+    """One replica table. Reads give one row per key, hidden deletes included."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root, stored_schema(spec), spec.key, lambda rows: merge(rows, spec))
         self.spec = spec
-        self._own_generations: set[int] = set()
-
-    # generations -------------------------------------------------------------
-    def _generations(self) -> list[int]:
-        gens = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith("gen="):
-                g = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self.root}/gen={g}/seg=0/_SUCCESS"):
-                    gens.append(g)
-        return sorted(gens)
-
-    def generation(self) -> int | None:
-        gens = self._generations()
-        return gens[-1] if gens else None
-
-    def exists(self) -> bool:
-        return self.generation() is not None
-
-    def _segment_path(self, gen: int, seg: int) -> str:
-        return f"{self.root}/gen={gen}/seg={seg}"
-
-    # writes ------------------------------------------------------------------
-    def _write(self, rows: DataFrame, path: str) -> None:
-        cols = [f.name for f in stored_schema(self.spec).fields]
-        rows.select(*cols).write.mode("overwrite").parquet(path)
-
-    def create(self, base_rows: DataFrame) -> None:
-        """Start a new generation whose base is ``base_rows`` (stored form)."""
-        gen = (self.generation() or 0) + 1 if self.exists() else 0
-        self._write(base_rows, self._segment_path(gen, 0))
-        self._own_generations.add(gen)
-
-    def create_empty(self) -> None:
-        empty = self.spark.createDataFrame([], stored_schema(self.spec))
-        self.create(empty)
-
-    def append(self, merged_rows: DataFrame, batch_id: int) -> None:
-        """Store one merged micro-batch. Rewriting the same batch id replaces it."""
-        gen = self.generation()
-        if gen is None:
-            raise RuntimeError(f"replica {self.root} has no base; create it first")
-        self._write(merged_rows, self._segment_path(gen, batch_id + 1))
-
-    def amend(self, merged_rows: DataFrame) -> None:
-        """Store merged rows that no batch brought, under a number no batch will take."""
-        gen = self.generation()
-        if gen is None:
-            raise RuntimeError(f"replica {self.root} has no base; create it first")
-        segments = [n for n in list_children(self.spark, f"{self.root}/gen={gen}") if n.startswith("seg=")]
-        self._write(merged_rows, self._segment_path(gen, min(int(n[len("seg=") :]) for n in segments) - 1))
-
-    # reads -------------------------------------------------------------------
-    def read_segments(self, before_batch: int | None = None) -> DataFrame:
-        gen = self.generation()
-        if gen is None:
-            return self.spark.createDataFrame([], stored_schema(self.spec))
-        cols = [f.name for f in stored_schema(self.spec).fields]
-        return (
-            self.spark.read.schema(stored_schema(self.spec))
-            .parquet(f"{self.root}/gen={gen}")
-            .filter("true" if before_batch is None else f"seg <= {before_batch}")
-            .select(*cols)
-        )
-
-    def read(self, before_batch: int | None = None) -> DataFrame:
-        """Stored rows merged to one row per key (hidden deletes included).
-
-        ``before_batch`` leaves out that batch and later ones, which a batch that runs again
-        has already stored.
-        """
-        return merge(self.read_segments(before_batch), self.spec)
-
-    # maintenance ---------------------------------------------------------------
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the stored rows with ``rows`` as the base of a new generation.
-
-        The new generation is complete before the old one stops being read; older
-        generations this object created in the current run are then removed.
-        """
-        old = self.generation()
-        new = (old or 0) + 1 if old is not None else 0
-        self._write(rows, self._segment_path(new, 0))
-        self._own_generations.add(new)
-        for g in list(self._own_generations):
-            if g < new:
-                delete_own_path(self.spark, f"{self.root}/gen={g}")
-                self._own_generations.discard(g)
-
-    def compact(self) -> None:
-        """Rewrite every segment as one merged row per key."""
-        self.rewrite(self.read())
 
 
 __all__ = ["ReplicaStore", "stored_schema", "MERGE_COLUMNS"]
