@@ -127,6 +127,8 @@ def test_exact_price_and_timestamps(spark):
         ('{"before":null,"after":{"product_id":1,', "bad_json"),
         ("[1, 2]", "bad_json"),
         ({"schema": {}, "payload": {"op": "c"}}, "wrapped"),
+        ({"payload": None}, "wrapped"),
+        ('{"op":"u","after":{"product_id":1}} {"op":"u","after":{"product_id":2}}', "bad_json"),
         ({"op": "t", "ts_ms": 1}, "unknown_op"),
         ({"op": "r", "after": {"product_id": 1}}, "unknown_op"),
         ({"ts_ms": 1}, "unknown_op"),

@@ -36,6 +36,12 @@ def test_neighbours_cross_ranges(spark):
     assert rows_of(found) == sorted(expected, key=repr)
 
 
+def test_one_far_value_leaves_the_ranges_even(spark):
+    rows = spark.range(2000).union(spark.sql("SELECT 1000000000000L")).selectExpr("1 AS k", "id AS seq")
+    sizes = [r["count"] for r in in_ranges(rows, "seq", 8).groupBy("_range").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 400
+
+
 def test_running_max_crosses_ranges_and_counts_ties(spark):
     rows = [(1, 0, 5), (1, 10, 3), (1, 10, 7), (1, 95, None), (None, 50, 2), (None, 99, None)]
     found = running_max(in_ranges(spark.createDataFrame(rows, "k long, at long, v long"), "at", 10), "k", "at", "v")

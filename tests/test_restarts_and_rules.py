@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import record, records_df, rows_of
-from tidemark.functions.envelope import parse_envelope, is_json_object
+from tidemark.functions.envelope import parse_envelope
 from tidemark.operators.components import connected_components
 from tidemark.plans import replicas, rules
 from tidemark.streaming import jobs
@@ -56,8 +56,11 @@ def test_inserts_that_share_an_offset_both_appear(spark, tmp_path):
 def test_message_cut_anywhere_is_no_object(spark):
     whole = json.dumps({**insert(1, status="new"), "source": {"table": "orders", "txId": 4}})
     texts = [(whole[:n], False) for n in range(1, len(whole))] + [(whole, True), (whole.replace('"txId": 4', '"txId": "x"'), True)]
+    # Text after the object, further objects and brackets too many are no object either.
+    texts += [(whole + more, more.isspace()) for more in (" ", "\n", " trailing", whole, "," + whole, "}", "]", "}},{", "null", ",")]
+    texts += [(t, False) for t in ("", "5", "null", '"x"', "[1]", f"[{whole}]")] + [("{}", True)]
     df = spark.createDataFrame(texts, "text string, expected boolean").withColumn("e", parse_envelope(F.col("text"), ORDERS))
-    assert df.filter(is_json_object(df["e"]) != F.col("expected")).select("text").collect() == []
+    assert df.filter(df["e"].isNotNull() != F.col("expected")).select("text").collect() == []
 
 
 def test_price_precision_is_checked_as_stored(spark, tmp_path):

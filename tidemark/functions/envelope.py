@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.tables import TableSpec
 
-CORRUPT = "_corrupt_record"
+END_OF_MESSAGE = "end of message"
 
 SOURCE_SCHEMA = T.StructType(
     [
@@ -61,7 +61,10 @@ def utc_date_of_millis(ms: Column) -> Column:
 
 
 def envelope_schema(spec: TableSpec) -> T.StructType:
-    """The change envelope of one table: row images, op, times and the source block."""
+    """The change envelope of one table: row images, op, times and the source block.
+
+    ``payload`` is a variant, which tells a field that holds null from one that is absent.
+    """
     return T.StructType(
         [
             T.StructField("before", spec.key_schema()),
@@ -69,15 +72,26 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
             T.StructField("source", SOURCE_SCHEMA),
             T.StructField("op", T.StringType()),
             T.StructField("ts_ms", T.StringType()),
-            T.StructField("payload", T.StringType()),
-            T.StructField(CORRUPT, T.StringType()),
+            T.StructField("payload", T.VariantType()),
         ]
     )
 
 
+def json_object(text: Column, fields: T.StructType) -> Column:
+    """The fields of a text that is exactly one JSON object, else null.
+
+    A wrongly typed field is null and leaves the others as they are. The parser itself stops
+    behind the first object of a text, so the text is parsed as a field of a larger object whose
+    last field is only reached if nothing else is wrong.
+    """
+    whole = T.StructType([T.StructField("message", fields), T.StructField(END_OF_MESSAGE, T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"message":'), text, F.lit(f',"{END_OF_MESSAGE}":true}}')), whole)
+    return F.get(F.transform(F.array(parsed), lambda w: F.when(w[END_OF_MESSAGE], w["message"])), F.lit(0))
+
+
 def parse_envelope(value_text: Column, spec: TableSpec) -> Column:
-    """Parse JSON text against the table's envelope schema (permissive)."""
-    return F.from_json(value_text, envelope_schema(spec), {"columnNameOfCorruptRecord": CORRUPT})
+    """The change envelope in a message's text; null if the text is no JSON object."""
+    return json_object(value_text, envelope_schema(spec))
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -90,28 +104,16 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
-def is_json_object(env: Column) -> Column:
-    """True when the parsed text was a JSON object.
-
-    Malformed text, arrays and scalars leave every field null and fill the corrupt-record
-    field. A valid object with one wrongly typed field keeps its other fields; so can text
-    that was cut off, which is told apart by parsing the whole of it.
-    """
-    parsed_any = (
-        env["op"].isNotNull()
-        | env["ts_ms"].isNotNull()
-        | env["payload"].isNotNull()
-        | env["before"].isNotNull()
-        | env["after"].isNotNull()
-        | env["source"].isNotNull()
-    )
-    return env.isNotNull() & (env[CORRUPT].isNull() | (parsed_any & F.try_parse_json(env[CORRUPT]).isNotNull()))
+def other_fields(value_text: Column, spec: TableSpec) -> Column:
+    """The after image's fields that the table does not declare, as one variant object."""
+    image = json_object(value_text, T.StructType([T.StructField("after", T.MapType(T.StringType(), T.VariantType()))]))["after"]
+    return F.call_function("to_variant_object", F.map_filter(image, lambda name, _: ~name.isin(spec.declared)))
 
 
 def image_columns(env: Column, spec: TableSpec) -> list[Column]:
-    """The after image as typed row columns."""
+    """The after image's declared fields as typed row columns."""
     cols = []
-    for name in spec.columns:
+    for name in spec.declared:
         c = env["after"][name]
         if name in spec.micros_columns:
             c = epoch_micros_to_timestamp(c)
@@ -142,7 +144,7 @@ def decode_changes(
     )
     reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(~is_json_object(env), "bad_json")
+        .when(env.isNull(), "bad_json")
         .when(env["op"].isNull() & env["payload"].isNotNull(), "wrapped")
         .when(~env["op"].isin(*upsert_ops, "d") | env["op"].isNull(), "unknown_op")
         .when(key_value.isNull(), "null_key")
@@ -155,10 +157,12 @@ def decode_changes(
         reason.alias("reason"),
         key_value.alias(spec.key),
     ]
-    for c, name in zip(image_columns(env, spec), spec.columns):
+    for c, name in zip(image_columns(env, spec), spec.declared):
         if name == spec.key:
             continue
         cols.append(F.when(is_upsert, c).alias(name))
+    if spec.others:
+        cols.append(F.when(is_upsert, other_fields(decode_payload(F.col("value")), spec)).alias(spec.others))
     ts_ms = epoch_millis(env["ts_ms"])
     cols += [
         ts_ms.alias("ts_ms"),

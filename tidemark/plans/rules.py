@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (
     decode_payload,
+    json_object,
     epoch_micros_to_timestamp,
     epoch_millis,
     with_parsed,
@@ -174,7 +175,7 @@ def apply_defaults(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inserted orders with omitted status and order_date filled by the table defaults."""
     shop = ShopData(spark, source_dir)
     recs = shop.records(ORDERS).select(*RECORD_ID, "value")
-    parsed = with_parsed(recs, F.from_json(decode_payload(F.col("value")), _INSERT_SCHEMA), "_e")
+    parsed = with_parsed(recs, json_object(decode_payload(F.col("value")), _INSERT_SCHEMA), "_e")
     after = F.col("_e.after")
     inserts = parsed.filter((F.col("_e.op") == "c") & after[ORDERS.key].isNotNull())
     ts_ms = epoch_millis(F.col("_e.ts_ms"))

@@ -9,8 +9,8 @@ from tidemark.tables import TableSpec
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Select the table's declared columns, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    """Select the table's columns, cast to the declared types. Undeclared fields start as null."""
+    return df.select(*[(F.lit(None) if f.name == spec.others else F.col(f.name)).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def read_parquet_snapshot(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

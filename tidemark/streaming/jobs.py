@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.envelope import CORRUPT, decode_changes, decode_payload, epoch_millis, with_parsed
+from tidemark.functions.envelope import decode_changes, decode_payload, epoch_millis, json_object, with_parsed
 from tidemark.operators.merge import replica_view, snapshot_rows
 from tidemark.plans.monitoring import _HEAD_SCHEMA, _HEAD_SQL
 from tidemark.plans.replica_sql import ALL_REPLICAS_CTE, events_cte, replica_cte
@@ -219,7 +219,7 @@ def windowed_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{root}/counts"
     stream = _log_stream(spark, shop).dropDuplicates(RECORD_ID)
     head = with_parsed(
-        stream, F.from_json(decode_payload(F.col("value")), _HEAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}), "_h"
+        stream, json_object(decode_payload(F.col("value")), _HEAD_SCHEMA), "_h"
     ).select("topic", F.col("_h.op").alias("op"), epoch_millis(F.col("_h.ts_ms")).alias("ts_ms"))
     head = head.filter(F.col("op").isNotNull() & F.col("ts_ms").isNotNull())
     counts = head.groupBy(

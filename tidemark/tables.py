@@ -6,7 +6,7 @@ change-stream path, so both read the same types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -25,7 +25,8 @@ class TableSpec:
 
     ``schema`` holds our types. ``micros_columns`` are timestamps that row images carry as
     epoch microseconds. ``text_limits`` and the other rule fields describe the source
-    table's column constraints.
+    table's column constraints. ``others`` names a variant column for fields that row images
+    have beyond the declared ones (see :meth:`with_others`).
     """
 
     name: str
@@ -37,6 +38,7 @@ class TableSpec:
     smallint_columns: tuple[str, ...] = ()
     numeric_limits: tuple[tuple[str, int, int], ...] = ()
     defaults: tuple[tuple[str, str], ...] = field(default=())
+    others: str | None = None
 
     @property
     def topic(self) -> str:
@@ -46,6 +48,15 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def declared(self) -> list[str]:
+        """Columns that the source table declares."""
+        return [c for c in self.columns if c != self.others]
+
+    def with_others(self, name: str = "other_fields") -> TableSpec:
+        """This table with one more column, which keeps all undeclared fields."""
+        return replace(self, schema=T.StructType([*self.schema.fields, T.StructField(name, T.VariantType())]), others=name)
+
     @property
     def data_columns(self) -> list[str]:
         return [c for c in self.columns if c != self.key]
@@ -54,6 +65,8 @@ class TableSpec:
         """Schema of a row image as it appears in a change record's JSON."""
         fields = []
         for f in self.schema.fields:
+            if f.name == self.others:
+                continue
             dtype = T.LongType() if f.name in self.micros_columns else f.dataType
             fields.append(T.StructField(f.name, dtype, True))
         return T.StructType(fields)
