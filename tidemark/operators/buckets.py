@@ -63,10 +63,18 @@ class BucketedTable:
                 kind, _, number = name[len("part=") :].partition("-")
                 if kind != "base":
                     found[kind].append(int(number))
-                elif path_exists(self.spark, f"{self._path(f'base-{number}')}/_SUCCESS"):
+                elif self.is_complete(f"base-{number}"):
                     found[kind].append(tuple(map(int, number.split("."))))
         return found
 
+    def is_complete(self, part: str) -> bool:
+        return path_exists(self.spark, f"{self._path(part)}/_SUCCESS")
+
+    def last_batch(self) -> int:
+        """The newest batch in the table, -1 if there is none."""
+        found = self._numbers()
+        return max([*found["batch"], *(base[1] for base in found["base"]), -1])
+
     def parts(self, before_batch: int | None = None) -> list[str]:
         """The parts that make up the table, without those of a batch and later ones."""
         found = self._numbers()
