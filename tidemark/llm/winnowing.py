@@ -16,6 +16,8 @@ from tidemark.llm.common import SPACE, bind, read_table, shuffle_partitions
 RUN_CHARS = 12
 WINDOW = 16
 LAST = 2**31 - 1
+#: Bytes of text that one task puts in order.
+RANGE_BYTES = 64 << 20
 #: The bits of a packed value that hold the hash.
 HASH_HALF = -(2**32)
 
@@ -25,31 +27,26 @@ def selected(text: Column, run_chars: int = RUN_CHARS, window: int = WINDOW) ->
 
     The upper half of a packed value is the hash, the lower half counts positions down, so
     that the smallest value of a window is the smallest hash and of equal hashes the
-    rightmost. ``window`` is a power of two: minima of windows of one, two, four ... hashes
-    are combined. Positions count characters other than white space. Texts with fewer of them
+    rightmost. ``window`` is a power of two: minima of small windows are combined into those
+    of wider ones. Positions count characters other than white space. Texts with fewer of them
     than a run give one hash of all; texts with none give none.
     """
     plain = F.regexp_replace(F.coalesce(text, F.lit("")), F.lit(SPACE + "+"), F.lit(""))
-    char_hashes = F.when(plain != "", F.transform(F.split(plain, F.lit("")), lambda c: F.xxhash64(c)))
+    # One pass finds the run that starts at every character.
+    runs = F.when(F.char_length(plain) > run_chars, F.regexp_extract_all(plain, F.lit(f"(?s)(?=(.{{{run_chars}}}))."), F.lit(1))).when(plain != "", F.array(plain))
+    last = F.lit(LAST).cast("long")
+    packed = F.transform(runs, lambda run, i: F.xxhash64(run).bitwiseAND(F.lit(HASH_HALF)).bitwiseOR(last - i))
 
-    def runs(h: Column) -> Column:
-        last = F.lit(LAST).cast("long")
-        places = F.sequence(last, last - F.greatest(F.size(h) - run_chars, F.lit(0)), F.lit(-1).cast("long"))
+    def joined(step: int, times: int):
+        """Minima of windows that are ``times`` as wide (cut short at the end)."""
+        return lambda p: F.transform(p, lambda least, i: F.least(least, *[F.get(p, i + k * step) for k in range(1, times)]))
 
-        def packed(place: Column, i: Column) -> Column:
-            run = F.xxhash64(*[F.get(h, i + k) for k in range(run_chars)])
-            return run.bitwiseAND(F.lit(HASH_HALF)).bitwiseOR(place)
-
-        return F.when(F.size(h) > 0, F.transform(places, packed))
-
-    def halved(step: int):
-        return lambda p: F.zip_with(p, F.slice(p, step + 1, F.size(p)), lambda a, b: F.least(a, b))
-
-    minima = bind(char_hashes, runs)
+    minima = packed
     step = 1
     while step < window:
-        minima = bind(minima, halved(step))
-        step *= 2
+        times = min(4, window // step)
+        minima = bind(minima, joined(step, times))
+        step *= times
     whole_windows = bind(minima, lambda m: F.slice(m, 1, F.greatest(F.size(m) - window + 1, F.lit(1))))
     return F.coalesce(F.array_distinct(whole_windows), F.array().cast("array<bigint>"))
 
@@ -76,14 +73,16 @@ def likeness(a: Column, b: Column) -> Column:
 
 def with_following(rows: DataFrame, key: str, tie: str, add: dict[str, Column]) -> DataFrame:
     """Add the columns ``add``, then ``following``: the next row (a struct) in order of ``key``
-    then ``tie``; the last gets the first.
+    then ``tie`` (a text); the last gets the first.
 
     Rows are dealt into ranges of the key, cut at quantiles, and each range is sorted by
-    itself. Only the last row of a range needs the first one of the next range, and those
+    itself; their number follows from the size of the texts. ``add`` is computed behind the
+    shuffle. Only the last row of a range needs the first one of the next range, and those
     are one row per range.
     """
     spark = rows.sparkSession
-    ranges = shuffle_partitions(spark)
+    size = rows.agg(F.sum(F.octet_length(tie))).first()[0] or 0
+    ranges = max(shuffle_partitions(spark), size // RANGE_BYTES)
     place = F.coalesce(F.col(key), F.lit(-(2**63)))
     fractions = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = rows.agg(F.percentile_approx(key, fractions, 10 * ranges)).first()[0] or []
@@ -93,7 +92,7 @@ def with_following(rows: DataFrame, key: str, tie: str, add: dict[str, Column])
     bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) < place, at + step).otherwise(at))
     placed = rows.withColumns({"_place": place, "_bucket": bucket})
     row = F.struct(*rows.columns, *add).alias("_row")
-    dealt = placed.withColumns(add).select(row, "_place", F.col(tie).alias("_tie"), "_bucket")
+    dealt = placed.repartition(ranges, "_bucket").withColumns(add).select(row, "_place", F.col(tie).alias("_tie"), "_bucket")
 
     least = placed.groupBy("_bucket").agg(F.min("_place").alias("_place"))
     heads = (
