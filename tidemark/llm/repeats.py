@@ -298,5 +298,5 @@ def strip_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = F.coalesce("removed", F.array())
     length = F.aggregate(runs, F.lit(0).cast("long"), lambda n, r: n + r.getField("end") - r.getField("start"))
     return remove_repeats(read_table(spark, source_dir, "documents")).select(
-        "doc_id", "n_bytes", length.alias("n_removed"), F.size(runs).cast("long").alias("n_spans"), "kept_sha256"
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size(runs).cast("long").alias("n_spans"), "kept_sha256", (F.col("n_bytes") - length).alias("n_kept")
     )
