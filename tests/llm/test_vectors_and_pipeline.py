@@ -41,6 +41,21 @@ def test_vector_with_more_copies_than_a_search_holds(spark):
         assert ids == sorted((i for i in range(1500) if i != q), key=lambda i: (-score[i], i))[:20]
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_one_far_longer_vector_hides_no_neighbours(spark, monkeypatch, exact):
+    monkeypatch.setattr(hnsw, "SHARD_ROWS", 700)
+    v = np.random.default_rng(8).normal(size=(2000, 16))
+    v /= np.linalg.norm(v, axis=1)[:, None]
+    v[7] *= 1e4
+    v[9] *= 1e-200
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(v)], "vec_id long, vector array<double>")
+    found = {}
+    for r in hnsw.nearest(rows, rows.filter("vec_id % 20 = 0"), exact=exact).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = sum(len(set(sorted((i for i in range(2000) if i != q), key=lambda i: -(v[i] @ v[q]))[:20]) & own) for q, own in found.items())
+    assert len(found) == 100 and hits >= (2000 if exact else 1800)
+
+
 def test_few_vectors(spark):
     three = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, vector array<double>")
     got = hnsw.nearest(three, three.filter("vec_id = 0")).orderBy("rank").collect()

@@ -5,6 +5,9 @@ neighbour positions. Vectors enter the graph in batches that grow with it; the m
 batch are searched together, one matrix operation per step. Queries walk every shard's graph
 and the shards' results are merged. Shards and blocks of queries have bounded sizes.
 
+A shard holds vectors of similar length only. The graph needs them filled up to one length, and
+beside a far longer vector the filling would drown all differences.
+
 Equal vectors are one member of a graph, which carries their smallest ids. Copies of their own
 would fill each other's links and every search near them.
 """
@@ -27,6 +30,8 @@ SHARD_ROWS = 8192
 QUERY_ROWS = 1024
 LINKS = 16
 BUILD_WIDTH, SEARCH_WIDTH = 64, 160
+#: Lengths in one shard differ by this factor at most.
+LENGTH_RATIO = 4
 #: A batch of new vectors is at most this share of the graph that it enters.
 BATCH_SHARE = 8
 
@@ -34,8 +39,10 @@ BATCH_SHARE = 8
 def lifted(vectors: np.ndarray) -> np.ndarray:
     """Vectors of equal length whose Euclidean order is that of the inner product.
 
-    One more coordinate fills each vector up to the longest one's length.
+    One more coordinate fills each vector up to the longest one's length. All are scaled to fit
+    single precision.
     """
+    vectors = vectors / np.abs(vectors).max(initial=np.finfo(float).tiny)
     squares = np.einsum("ij,ij->i", vectors, vectors)
     fill = np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0.0))
     return np.hstack([vectors, fill[:, None]])
@@ -205,7 +212,24 @@ def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
     return parts.groupBy("vector").agg(least(F.flatten(F.collect_list("vec_ids"))))
 
 
-def index_shards(rows: DataFrame, shards: int) -> DataFrame:
+def in_shards(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Deal distinct vectors into shards (column ``shard``) of similar length; also their number."""
+    size = F.array_max(F.transform("vector", F.abs))
+    shape = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("size")) * (x / F.col("size")))
+    band = F.floor((F.log("size") + F.log(shape) / 2) / math.log(LENGTH_RATIO) + 0.5)
+    banded = rows.withColumn("size", size).withColumn("band", band).drop("size")
+    # No more bands than a double has powers of the ratio.
+    counts = sorted((r["band"], math.ceil(r["count"] / SHARD_ROWS)) for r in banded.groupBy("band").count().collect())
+    starts, shards = [], 0
+    for number, own in counts:
+        starts.append((number, own, shards))
+        shards += own
+    bands = rows.sparkSession.createDataFrame(starts, "band long, own int, start int")
+    spread = F.pmod(F.xxhash64(F.get("vec_ids", F.lit(0))), F.col("own")).cast("int")
+    return banded.join(F.broadcast(bands), "band").withColumn("shard", F.col("start") + spread).select(*rows.columns, "shard"), shards
+
+
+def index_shards(dealt: DataFrame) -> DataFrame:
     """One row per shard of distinct vectors: ``shard`` and ``graph``, its vectors, their ids
     (``ids``, of which each vector has ``copies``) and flat neighbour arrays."""
 
@@ -217,23 +241,27 @@ def index_shards(rows: DataFrame, shards: int) -> DataFrame:
         flat = {f"{kind}{i}": a for i, (m, k) in enumerate(layers) for kind, a in (("members", m), ("links", k.astype(np.int32)))}
         return pd.DataFrame({"shard": [shard[0]], "graph": [_packed(ids=ids, copies=copies, vectors=vectors, **flat)]})
 
-    first = rows.withColumn("vec_id", F.get("vec_ids", F.lit(0)))
-    dealt = first.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return dealt.groupBy("shard").applyInPandas(make, "shard int, graph binary")
+    return dealt.withColumn("vec_id", F.get("vec_ids", F.lit(0))).groupBy("shard").applyInPandas(make, "shard int, graph binary")
+
+
+def best_of_all(vectors: np.ndarray, queries: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the ``most`` nearest vectors for each query, by comparing all of them."""
+    return np.argsort(-(queries @ vectors.T), axis=1, kind="stable")[:, :most]
 
 
-def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, exact: bool = False) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, ``rank`` (from 1), vec_id, ``score``.
 
     Both tables have vec_id and vector, all of one dimension. A vector isn't its own neighbour.
     The score is the inner product in double precision; ties go to the smaller vec_id, among
     all copies of a vector that was found.
-    Where there are no more than ``k`` candidates, all are returned.
+    Where there are no more than ``k`` candidates, all are returned. ``exact`` compares each
+    query with every vector instead of walking the graphs, and so misses none.
     """
     spark = rows.sparkSession
     rows = stored(distinct_vectors(rows, k + 1), "vectors")  # one may be the query itself
-    shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
-    index = stored(index_shards(rows, shards), "vector-index")
+    dealt, shards = in_shards(rows)
+    index = stored(index_shards(dealt), "vector-index")
     blocks = max(1, math.ceil(queries.count() / QUERY_ROWS))
 
     def bundle(block: tuple, own: pd.DataFrame) -> pd.DataFrame:
@@ -244,7 +272,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     asked = asked.groupBy("block").applyInPandas(bundle, "block int, queries binary")
     # One row, of bounded size, for each shard and block of queries.
     pairs = spark.range(shards * blocks).select((F.col("id") % shards).cast("int").alias("shard"), (F.col("id") / shards).cast("int").alias("block"))
-    work = pairs.join(index, "shard").join(asked, "block").repartition(shards * blocks, "shard", "block")
+    work = pairs.join(index, "shard").join(asked, "block").repartition(max(1, shards * blocks), "shard", "block")
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -253,9 +281,12 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 ids, copies, vectors = own["ids"], own["copies"], own["vectors"]
                 first = np.cumsum(copies) - copies
                 layers = [(own[f"members{i}"], own[f"links{i}"]) for i in range(sum(n.startswith("links") for n in own.files))]
-                lift = lifted(vectors).astype(np.float32)
-                points = np.hstack([ask["vectors"], np.zeros((len(ask["ids"]), 1))]).astype(np.float32)
-                found = search(lift, layers, points, max(SEARCH_WIDTH, 2 * k))
+                if exact:
+                    found = best_of_all(vectors, ask["vectors"], k + 1)
+                else:
+                    scaled = ask["vectors"] / np.abs(ask["vectors"]).max(axis=1, keepdims=True)
+                    points = np.hstack([scaled, np.zeros((len(scaled), 1))]).astype(np.float32)
+                    found = search(lifted(vectors).astype(np.float32), layers, points, max(SEARCH_WIDTH, 2 * k))
                 query, place = np.nonzero(found >= 0)
                 at = found[query, place]
                 score = np.full(found.shape, -np.inf)
