@@ -132,15 +132,16 @@ def word_count(text: Column) -> Column:
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, over all documents.
+    """How many words of each document the mix takes, and where it first takes them.
 
-    A null text has no words and is never taken.
+    ``first_slot`` is the document's earliest place in the mix. A null text has no words and
+    is never taken; its place is null.
     """
     documents = read_table(spark, source_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     known, pieces = mix_sources(documents)
-    taken = pieces.groupBy("row_id").agg(F.sum("length").alias("taken"))
+    taken = pieces.groupBy("row_id").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
     return known.join(taken, "row_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
