@@ -41,6 +41,35 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def collect_steps(items: Column, start: Column, element: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Fold an array and collect what each step gives: ``step(state, item)`` returns the next
+    state and an array of ``element`` values.
+
+    Appending copies an array, so one long result would cost the square of its length. The
+    items are taken in blocks of about the square root of their number instead, and the
+    blocks' results are joined once.
+    """
+    none = F.array().cast(f"array<{element}>")
+
+    def one(folded: Column, item: Column) -> Column:
+        state, found = step(folded.getField("state"), item)
+        return F.struct(state.alias("state"), F.concat(folded.getField("found"), found).alias("found"))
+
+    def block(folded: Column, part: Column) -> Column:
+        inner = F.aggregate(part, F.struct(folded.getField("state").alias("state"), none.alias("found")), one)
+        so_far = folded.getField("found")
+        return bind(
+            inner, lambda r: F.struct(r.getField("state").alias("state"), F.concat(so_far, F.array(r.getField("found"))).alias("found"))
+        )
+
+    def blocks(all_: Column) -> Column:
+        length = F.ceil(F.sqrt(F.size(all_))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.ceil(F.size(all_) / length).cast("int") - 1), lambda i: F.slice(all_, i * length + 1, length))
+
+    first = F.struct(start.alias("state"), F.array().cast(f"array<array<{element}>>").alias("found"))
+    return bind(items, lambda all_: F.when(F.size(all_) > 0, F.flatten(F.aggregate(blocks(all_), first, block).getField("found"))).otherwise(none))
+
+
 def root_of(rows: int) -> int:
     """About the square root of a row count: so many chunks of so many rows each."""
     return max(1, math.isqrt(max(rows, 0)))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table
+from tidemark.llm.common import bind, collect_steps, read_table
 from tidemark.workspace import new_work_dir
 
 
@@ -34,8 +34,10 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-SPANS = "array<struct<start:int,end:int>>"
+SPAN = "struct<start:int,end:int>"
+SPANS = f"array<{SPAN}>"
 MASK = "[secret]"
+PIECE = 1024
 LEDGER = f"blob string, kind string, version int, spans {SPANS}"
 
 
@@ -52,21 +54,21 @@ def find_spans(text: Column, rule: Rule) -> Column:
     """
     pattern = F.lit(rule.pattern)
 
-    def step(state: Column, pair: Column) -> Column:
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
         match = pair.getField("match")
-        start = state.getField("at") + F.char_length(pair.getField("gap"))
+        start = at + F.char_length(pair.getField("gap"))
         end = start + F.char_length(match)
-        spans = state.getField("spans")
-        found = F.concat(spans, F.array(F.struct(start.alias("start"), end.alias("end"))))
+        found = F.array(F.struct(start.alias("start"), end.alias("end")))
         if rule.least:
-            found = F.when(F.char_length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least, found).otherwise(spans)
-        return F.struct(end.alias("at"), found.alias("spans"))
+            found = F.when(F.char_length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least, found).otherwise(none)
+        return end, found
 
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.zip_with(matches, F.slice(F.split(text, pattern), 1, F.size(matches)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    pairs = bind(
+        matches, lambda all_: F.zip_with(all_, F.slice(F.split(text, pattern), 1, F.size(all_)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    )
     none = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(pairs, start, step, lambda s: s.getField("spans"))).otherwise(none)
+    return F.when(text.rlike(rule.pattern), collect_steps(pairs, F.lit(0), SPAN, step)).otherwise(none)
 
 
 def scan_unseen(texts: DataFrame, ledger: DataFrame | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -129,17 +131,33 @@ def scan_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def masked(text: Column, found: Column, mask: str = MASK) -> Column:
-    """A text with each secret replaced; overlapping spans are replaced together."""
+    """A text with each secret replaced; overlapping spans are replaced together.
 
-    def step(state: Column, span: Column) -> Column:
-        at, out = state.getField("at"), state.getField("out")
-        gap = F.concat(F.substring(text, at + 1, span.getField("start") - at), F.lit(mask))
-        return F.struct(
-            F.greatest(at, span.getField("end")).alias("at"), F.when(span.getField("start") >= at, F.concat(out, gap)).otherwise(out).alias("out")
-        )
+    What lies between the secrets is joined by the mask. Finding a position in a text means
+    walking to it from the start, so the text is cut once into pieces of equal length, and
+    each gap is taken from the pieces that it touches.
+    """
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(found, start, step, lambda s: F.concat(s.getField("out"), F.substring(text, s.getField("at") + 1, F.char_length(text))))
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        start = span.getField("start")
+        gap = F.array(F.struct(at.alias("start"), start.alias("end")))
+        return F.greatest(at, span.getField("end")), F.when(start >= at, gap).otherwise(F.array().cast(SPANS))
+
+    def between(pieces: Column, gap: Column) -> Column:
+        start, end = gap.getField("start"), gap.getField("end")
+        first = F.floor(start / PIECE).cast("int")
+        touched = F.slice(pieces, first + 1, F.ceil(end / PIECE).cast("int") - first)
+        return F.when(end > start, F.substring(F.array_join(touched, ""), start - first * PIECE + 1, end - start)).otherwise("")
+
+    def span_of(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    # An empty span at the end makes the rest of the text the last gap.
+    last = F.char_length(text)
+    spans = F.concat(F.transform(found, lambda s: span_of(s.getField("start"), s.getField("end"))), F.array(span_of(last, last)))
+    gaps = collect_steps(spans, F.lit(0), SPAN, step)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return bind(cut, lambda pieces: F.array_join(F.transform(gaps, lambda gap: between(pieces, gap)), mask))
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
