@@ -128,13 +128,15 @@ def decode_changes(
     snapshot_reads: bool = False,
     keep_value: bool = False,
     extra: tuple[str, ...] = (),
+    source_fields: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decode raw change records of one table into flat change events.
 
     Output columns: partition, offset, op, reason (null when the record applies), the key,
     the row-image columns, ts_ms (epoch ms), cdc_changed, cdc_time, tx_id and
     source_table. With ``snapshot_reads`` an ``r`` record applies as an upsert that
-    carries no change label.
+    carries no change label. ``source_fields`` names further fields of the source block, such
+    as ``lsn``, to add as columns.
     """
     env = F.col("_env")
     parsed = with_parsed(records, parse_envelope(decode_payload(F.col("value")), spec), "_env")
@@ -173,7 +175,7 @@ def decode_changes(
     ]
     if keep_value:
         cols.append(F.col("value"))
-    cols += [F.col(c) for c in extra]
+    cols += [F.col(c) for c in extra] + [env["source"][c].alias(c) for c in source_fields]
     return parsed.select("topic", *cols)
 
 

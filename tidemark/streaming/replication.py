@@ -11,11 +11,10 @@ makes even a duplicate harmless. No state store is needed for the replica itself
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,7 +25,7 @@ from tidemark.tables import RECORD_ID, TableSpec
 from tidemark.workspace import path_exists
 
 KINDS = ("inserted", "updated", "deleted", "skipped")
-SAMPLE_KEYS = 5
+REPORT = "batch_id bigint, table_name string, kind string, events bigint, sample_keys array<bigint>"
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,33 +58,27 @@ class ReplicationTarget:
         )
 
 
-def _kind(spec: TableSpec) -> F.Column:
-    return F.when(F.col("reason").isNotNull(), "skipped").otherwise(F.col("cdc_changed"))
+def batch_metrics(spec: TableSpec) -> list[Column]:
+    """Per change kind: how many events, and the keys of the first and the last of them."""
+    kind = F.when(F.col("reason").isNotNull(), "skipped").otherwise(F.col("cdc_changed"))
+    metrics = []
+    for name in KINDS:
+        own = kind == name
+        key, offset = F.when(own, F.col(spec.key)), F.when(own, F.col("offset"))
+        metrics += [
+            F.count_if(own).alias(name), F.min_by(key, offset).alias(f"{name}_first"), F.max_by(key, offset).alias(f"{name}_last")
+        ]
+    return metrics
 
 
-def report_rows(events: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
-    """Counts per change kind for one batch, with a bounded sample of keys per kind."""
-    kinded = events.select(_kind(spec).alias("kind"), F.col(spec.key).alias("_k"), "offset")
-    counts = kinded.groupBy("kind").agg(F.count(F.lit(1)).alias("events"))
-    samples = []
+def report_rows(spark: SparkSession, metrics: dict, spec: TableSpec, batch_id: int) -> DataFrame:
+    """One row per change kind that occurs in a batch, from the batch's observed metrics."""
+    rows = []
     for kind in KINDS:
-        # A per-kind top-n is a bounded sort (take-ordered), not a gather of the batch.
-        samples.append(
-            kinded.filter(F.col("kind") == kind)
-            .select("kind", F.coalesce(F.col("_k"), F.lit(None).cast("long")).alias("_k"), "offset")
-            .orderBy("offset")
-            .limit(SAMPLE_KEYS)
-        )
-    sample = reduce(lambda a, b: a.unionByName(b), samples).groupBy("kind").agg(
-        F.array_sort(F.collect_list("_k")).alias("sample_keys")
-    )
-    return counts.join(sample, "kind", "left").select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.lit(spec.name).alias("table_name"),
-        "kind",
-        "events",
-        F.coalesce(F.col("sample_keys"), F.array().cast("array<bigint>")).alias("sample_keys"),
-    )
+        if metrics[kind]:
+            sample = {metrics[f"{kind}_first"], metrics[f"{kind}_last"]} - {None}
+            rows.append((batch_id, spec.name, kind, metrics[kind], sorted(sample)))
+    return spark.createDataFrame(rows, REPORT)
 
 
 def apply_batch(
@@ -103,12 +96,15 @@ def apply_batch(
     try:
         if events.isEmpty():
             return
-        skipped = events.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
+        seen = Observation()
+        # The pass that writes the skipped records reads every event, so it can count them all.
+        counted = events.observe(seen, *batch_metrics(spec)) if write_reports else events
+        skipped = counted.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
         skipped.write.mode("overwrite").parquet(f"{target.quarantine}/batch={batch_id}")
         applied = events.filter(F.col("reason").isNull())
         target.store.append(merge(event_rows(applied, spec), spec), batch_id)
         if write_reports:
-            report_rows(events, spec, batch_id).write.mode("overwrite").parquet(f"{target.reports}/batch={batch_id}")
+            report_rows(records.sparkSession, seen.get, spec, batch_id).coalesce(1).write.mode("overwrite").parquet(f"{target.reports}/batch={batch_id}")
     finally:
         events.unpersist()
 
@@ -190,7 +186,6 @@ def read_quarantine(spark: SparkSession, target: ReplicationTarget) -> DataFrame
 
 
 def read_reports(spark: SparkSession, target: ReplicationTarget) -> DataFrame:
-    schema = "batch_id bigint, table_name string, kind string, events bigint, sample_keys array<bigint>"
     if not path_exists(spark, target.reports):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target.reports).drop("batch")
+        return spark.createDataFrame([], REPORT)
+    return spark.read.schema(REPORT).parquet(target.reports).drop("batch")
