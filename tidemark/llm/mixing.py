@@ -1,16 +1,18 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 Each source's documents are shuffled by hash into one endless stream of words, read as
-often as the target asks. The stream is cut into blocks of equal length. Slots of the mix
-are points of the golden-ratio sequence, mapped through the cumulative block counts of the
+often as its slots ask. The stream is cut into blocks of equal length. Slots of the mix
+are points of the golden-ratio sequence, mapped through the cumulative targets of the
 sources: every stretch of the mix then holds each source in nearly its exact share. The
-n-th slot that falls to a source takes the n-th block of its stream.
+n-th slot that falls to a source takes the n-th block of its stream, so the schedule decides
+how much of each source, and of each document, is taken.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import WORD, fixed, pick, read_table, root_of, running_totals, shuffle_partitions, text_id
 
 GOLDEN = (math.sqrt(5) - 1) / 2
+#: Blocks are shortened for the sake of small sources only up to so many slots.
+FINE_SLOTS = 1 << 24
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share: float, most: float) -> dict[str | None, float]:
@@ -44,29 +48,32 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float], share
     return targets
 
 
-def slot_schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
-    """(source number, rank, slot): the place in the mix of each source's n-th block.
+def slot_sources(spark: SparkSession, slots: int, shares: Sequence[float]) -> DataFrame:
+    """(slot, source number): which source each of the mix's slots falls to.
 
-    The sequence runs for twice as many points as there are blocks, so that small sources
-    meet their last block too; points beyond a source's last block are not used.
+    Each point of the golden-ratio sequence is looked up in the running sums of the shares,
+    so every stretch of slots holds each source in nearly its exact share.
     """
-    total = sum(blocks)
-    edges, so_far = [], 0
-    for n in blocks:
-        so_far += n
-        edges.append(so_far / max(total, 1))
-    points = 2 * total
-    chunk = root_of(points)
+    edges = list(accumulate(shares))[:-1]
     turn = F.col("id") * F.lit(GOLDEN)
-    slots = spark.range(points).select(
-        F.col("id").alias("slot"),
-        (F.col("id") / chunk).cast("long").alias("_chunk"),
-        F.lit(1).alias("_one"),
-        F.size(F.filter(F.lit(edges[:-1]).cast("array<double>"), lambda e: e <= turn - F.floor(turn))).alias("source_no"),
-    )
-    ranked = running_totals(slots, ["source_no"], "_chunk", ["slot"], {"rank": "_one"})
-    last = F.get(F.lit(blocks).cast("array<bigint>"), F.col("source_no"))
-    return ranked.filter(F.col("rank") < last).select("source_no", "rank", "slot")
+    below = F.filter(F.lit(edges).cast("array<double>"), lambda e: e <= turn - F.floor(turn))
+    return spark.range(slots).select(F.col("id").alias("slot"), F.size(below).alias("source_no"))
+
+
+def ranked_slots(slots: DataFrame, number: int) -> DataFrame:
+    """Add ``rank``: how many earlier slots fell to the same source."""
+    dealt = slots.select("*", (F.col("slot") / root_of(number)).cast("long").alias("_chunk"), F.lit(1).alias("_one"))
+    return running_totals(dealt, ["source_no"], "_chunk", ["slot"], {"rank": "_one"}).select("source_no", "rank", "slot")
+
+
+def block_length(targets: Sequence[float], most: int) -> int:
+    """Words of a block: ``most``, or less where a source is small.
+
+    A source's slots differ from its share by a few blocks, so the smallest target is cut
+    into a thousand blocks, unless the whole mix would then have more than ``FINE_SLOTS``.
+    """
+    least, total = min(t for t in targets if t > 0), sum(targets)
+    return min(most, max(1, int(least / 1000), int(total / FINE_SLOTS)))
 
 
 def mix_sources(
@@ -81,9 +88,10 @@ def mix_sources(
     ``documents`` has doc_id, source and size (words). The first result adds ``row_id``,
     ``source_size`` and ``target``. The second has one row per document and block: ``slot``
     (place in the mix), ``row_id``, ``start`` (first word within the document), ``length``.
-    A document is repeated only after its whole source has been read. One number per source
-    passes through the driver: sources are what a mix is configured by, not data that grows.
-    Order depends on ids and sizes alone, so reruns agree.
+    A document is repeated only after its whole source has been read, and no source gives
+    more than ``most`` times its own words. A few numbers per source pass through the
+    driver: sources are what a mix is configured by, not data that grows. Order depends on
+    ids and sizes alone, so reruns agree.
     """
     spark = documents.sparkSession
     rows = fixed(documents.withColumn("size", F.col("size").cast("long")).withColumn("row_id", F.monotonically_increasing_id()))
@@ -91,13 +99,19 @@ def mix_sources(
     sizes = {r["source"]: r["words"] for r in found}
     targets = source_targets(sizes, weights, share, most)
     order = sorted((s for s in sizes if s is not None)) + [s for s in sizes if s is None]
+    total = sum(targets.values())
+    block = block_length(list(targets.values()), block_words) if total else block_words
+    number = math.ceil(total / block)
+    slots = slot_sources(spark, number, [targets[s] / total for s in order] if total else [])
+    own = {r["source_no"]: r["count"] for r in slots.groupBy("source_no").count().collect()}
     table = spark.createDataFrame(
-        [(i, s, sizes[s], float(targets[s])) for i, s in enumerate(order)], "source_no int, _source string, source_size long, target double"
+        [(i, s, sizes[s], float(targets[s]), min(own.get(i, 0) * block, int(most * sizes[s]))) for i, s in enumerate(order)],
+        "source_no int, _source string, source_size long, target double, _goal long",
     )
     # One row per source.
     known = rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
-    goal = F.round("target").cast("long")
+    goal = F.col("_goal")
     chunks = root_of(sum(r["n"] for r in found))
     mixed = F.xxhash64(F.lit("mix"), F.col("doc_id"), F.col("size"))
     stream = running_totals(
@@ -111,20 +125,16 @@ def mix_sources(
         .withColumn("_from", F.col("_pass") * F.col("source_size") + F.col("_before"))
         .withColumn("_to", F.least(F.col("_from") + F.col("size"), goal))
         .filter("_to > _from")
-        .withColumn("rank", F.explode(F.sequence(F.floor(F.col("_from") / block_words), F.floor((F.col("_to") - 1) / block_words))))
+        .withColumn("rank", F.explode(F.sequence(F.floor(F.col("_from") / block), F.floor((F.col("_to") - 1) / block))))
     )
-    low = F.greatest("_from", F.col("rank") * block_words)
+    low = F.greatest("_from", F.col("rank") * block)
     pieces = read.select(
         "source_no", "rank", "row_id",
         (low - F.col("_from")).alias("start"),
-        (F.least(F.col("_to"), (F.col("rank") + 1) * block_words) - low).alias("length"),
+        (F.least(F.col("_to"), (F.col("rank") + 1) * block) - low).alias("length"),
     )
-    schedule = slot_schedule(spark, [-(-round(targets[s]) // block_words) for s in order]) if order else None
-    if schedule is None:
-        return known, pieces.select(F.col("rank").alias("slot"), "row_id", "start", "length")
-    # A block that the sequence didn't reach comes after all others.
-    placed = pieces.join(schedule, ["source_no", "rank"], "left")
-    return known, placed.select(F.coalesce("slot", F.lit(2**62) + F.col("rank")).alias("slot"), "row_id", "start", "length")
+    placed = pieces.join(ranked_slots(slots, number), ["source_no", "rank"])
+    return known.drop("_goal"), placed.select("slot", "row_id", "start", "length")
 
 
 def word_count(text: Column) -> Column:
