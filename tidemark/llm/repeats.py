@@ -7,9 +7,11 @@ windows have equal anchors, so the suffixes at their anchors share at least
 ``MIN_BYTES - SPREAD + 1`` bytes. Those bytes are the suffix's key: its first three bytes,
 then a hash of all of them. A *cell* is an anchor with the run of windows that chose it.
 
-New batches are sorted into an index of their own, which is scanned together with the indexes
-that exist (levels): neighbours with one key are possible repeats. Levels of equal size are
-then merged, so each suffix is rewritten a logarithmic number of times.
+A batch's keys are sorted into an array of their own. It is merge-scanned against each array
+that exists (level): both are read in order, side by side, and keys that occur in both are
+possible repeats. Levels of equal size are then merged, also in one pass over both, so each
+key is rewritten a logarithmic number of times. All arrays are cut into the same hash buckets,
+so neither scans nor merges shuffle them, and hold a key once, however often it occurs.
 
 Cells that share a key are compared exactly. Where all of them agree from their first window
 to their last, every window repeats. Otherwise one cell of each kind sends its bytes to the
@@ -27,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import group_numbers, in_block_pairs, read_table, whole_groups
+from tidemark.llm.common import group_numbers, in_block_pairs, read_table, shuffle_partitions, whole_groups
 from tidemark.workspace import delete_own_path, new_work_dir, stored
 
 MIN_BYTES = 400
@@ -126,44 +128,58 @@ def text_cells(texts: DataFrame) -> DataFrame:
 
 
 class SuffixIndex:
-    """Levels of sorted suffixes, each holding twice as many batches as the one after it.
+    """Levels of sorted suffix keys, each holding twice as many batches as the one after it.
 
-    A level has one row per key and kind: how often it occurs and one place where it does.
+    A level is a table of distinct keys, bucketed and sorted by key, in a folder that the
+    index made. Only its name is in the session's catalog; ``close`` removes both.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.levels: list[tuple[int, str, DataFrame]] = []
+        self.buckets = shuffle_partitions(spark)
+        self.levels: list[tuple[int, str, str]] = []
         self.shared: list[DataFrame] = []
 
-    @staticmethod
-    def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key", "kind").agg(F.sum("n").alias("n"), F.min("place").alias("place"))
-
     def add(self, batch: DataFrame) -> None:
-        """Sort a batch of cells in, and note the keys that it shares with itself or a level."""
-        place = F.struct(*TEXT, "first", "windows").alias("place")
-        self._put(1, [batch.select("key", "kind", F.lit(1).cast("long").alias("n"), place)])
-        scanned = [rows.select("key", "n", F.lit(i == len(self.levels) - 1).alias("new")) for i, (_, _, rows) in enumerate(self.levels)]
-        runs = _union(scanned).groupBy("key").agg(F.sum("n").alias("n"), F.max("new").alias("new"))
-        self.shared.append(stored(runs.filter("n > 1 AND new").select("key"), "shared-suffixes"))
+        """Sort in the keys of a batch of cells, and note those that it shares with itself or a level."""
+        counted = stored(batch.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "batch-keys")
+        older = [self.spark.table(name) for _, name, _ in self.levels]
+        self._put(1, counted.select("key").repartition(self.buckets, "key"))
+        new = self.spark.table(self.levels[-1][1])
+        scans = [new.join(level.hint("merge"), "key", "left_semi") for level in older]
+        self.shared.append(stored(_union([counted.filter("n > 1").select("key"), *scans]), "shared-suffixes"))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, old_path, old), (_, new_path, new) = self.levels.pop(-2), self.levels.pop()
-            self._put(2 * size, [old, new])
-            for path in (old_path, new_path):
-                delete_own_path(self.spark, path)
+            size, *_ = self.levels[-1]
+            pair = [self.levels.pop(), self.levels.pop()]
+            one, other = (self.spark.table(name) for _, name, _ in pair)
+            self._put(2 * size, one.join(other.hint("merge"), "key", "full_outer"))
+            self._drop(pair)
 
-    def _put(self, size: int, parts: list[DataFrame]) -> None:
+    def _put(self, size: int, keys: DataFrame) -> None:
         path = new_work_dir(self.spark, f"suffixes-{size}")
-        rows = self.merged(_union(parts)).sortWithinPartitions("key", "kind")
-        rows.write.parquet(path)
-        self.levels.append((size, path, self.spark.read.schema(rows.schema).parquet(path)))
+        name = path.rpartition("/")[2].replace("-", "_")
+        keys.write.bucketBy(self.buckets, "key").sortBy("key").option("path", path).saveAsTable(name)
+        self.levels.append((size, name, path))
+
+    def _drop(self, levels: list[tuple[int, str, str]]) -> None:
+        for _, name, path in levels:
+            self.spark.sql(f"DROP TABLE {name}")
+            delete_own_path(self.spark, path)
+
+    def close(self) -> DataFrame:
+        """Remove the levels; return the keys that occur more than once."""
+        self._drop(self.levels)
+        self.levels = []
+        return _union(self.shared).distinct()
+
 
-    def candidates(self) -> DataFrame:
-        """Cells of keys that occur more than once: one row per key and kind, with ``kinds``."""
-        shared = _union(self.shared).distinct()
-        rows = stored(self.merged(_union([rows for _, _, rows in self.levels]).join(shared, "key", "left_semi")), "shared-cells")
-        return rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")), "key")
+def repeated_cells(cells_: DataFrame, shared: DataFrame) -> DataFrame:
+    """Cells of the shared keys: one row per key and kind, with ``n`` (how often it occurs),
+    ``place`` (one place where it does) and ``kinds`` (of its key)."""
+    place = F.struct(*TEXT, "first", "windows")
+    merged = cells_.groupBy("key", "kind").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
+    rows = stored(merged.join(shared, "key", "left_semi"), "shared-cells")
+    return rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")), "key")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -247,7 +263,7 @@ def repeated_spans(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
     index = SuffixIndex(texts.sparkSession)
     for i in range(batches):
         index.add(found.filter(F.pmod(F.xxhash64("text_id"), F.lit(batches)) == i))
-    repeats = stored(repeated_windows(texts, index.candidates()), "repeated-windows")
+    repeats = stored(repeated_windows(texts, repeated_cells(found, index.close())), "repeated-windows")
     start = F.col("first") + F.col("start")
     return (
         found.join(repeats, ["key", "kind"])
