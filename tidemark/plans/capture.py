@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.envelope import timestamp_to_epoch_micros
+from tidemark.operators.digests import differing_rows
+from tidemark.operators.merge import live_rows
 from tidemark.plans.params import SNAPSHOT_INSTANT_MS
+from tidemark.plans.replica_sql import replica_cte
 from tidemark.plans.shop import ShopData
+from tidemark.sources.snapshots import conform
 from tidemark.tables import ORDERS, TableSpec
-from tidemark.workspace import new_work_dir
+from tidemark.workspace import new_work_dir, stored
 
 
 def diff_versions(old: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
@@ -55,6 +59,31 @@ WHERE o.order_id IS NULL OR n.order_id IS NULL
    OR o.status IS DISTINCT FROM n.status"""
 
 
+def export_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The events that turn the orders replica, as of the time of a full export, into that export.
+
+    The two are nearly equal, so ranges of keys are compared by digests first, and only rows
+    of ranges that differ are joined.
+    """
+    shop = ShopData(spark, source_dir)
+    export = shop.order_exports()
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    instant = export.agg(F.timestamp_diff("MILLISECOND", epoch, F.max("exported_at"))).first()[0]
+    replica = stored(live_rows(shop.replica(ORDERS, until_ms=instant)).select(*ORDERS.columns), "replica-at-export")
+    return diff_versions(*differing_rows(replica, conform(export, ORDERS), ORDERS.key), ORDERS)
+
+
+EXPORT_CORRECTIONS_SQL = f"""WITH {replica_cte(ORDERS, "(SELECT epoch_ms(max(exported_at)) FROM order_exports)")}
+SELECT coalesce(o.order_id, n.order_id) AS order_id,
+       CASE WHEN o.order_id IS NULL THEN 'c' WHEN n.order_id IS NULL THEN 'd' ELSE 'u' END AS op,
+       n.customer_name, n.address, n.phone, n.order_date, n.status
+FROM orders_live o FULL OUTER JOIN order_exports n ON o.order_id = n.order_id
+WHERE o.order_id IS NULL OR n.order_id IS NULL
+   OR o.customer_name IS DISTINCT FROM n.customer_name OR o.address IS DISTINCT FROM n.address
+   OR o.phone IS DISTINCT FROM n.phone OR o.order_date IS DISTINCT FROM n.order_date
+   OR o.status IS DISTINCT FROM n.status"""
+
+
 def _json_image(spec: TableSpec, prefix: str = "") -> Column:
     fields = []
     for c in spec.columns:

@@ -174,8 +174,8 @@ def checkpoint_resume(
 def batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-batch change-kind counts of the three table streams, summed over the stream.
 
-    Records repeated across batches are dropped by a keyed deduplication state, so each
-    record is counted once. Per-batch rows (with sample keys) stay in each table's
+    Records that arrived before are known by a bitmap of their offsets, so each record is
+    counted once. Per-batch rows (with sample keys) stay in each table's
     report folder.
     """
     shop = ShopData(spark, source_dir)

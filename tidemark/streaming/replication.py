@@ -5,7 +5,8 @@ table, and its applied events are reduced by the merge rule to one row per key a
 to the replica store. On request a report row per change kind is written. Every output of a
 batch is written under that batch's id with overwrite, so a batch that runs again after
 a crash (written but not committed) replaces its own output, and the idempotent merge
-makes even a duplicate harmless. No state store is needed for the replica itself.
+makes even a duplicate harmless. No state store is needed: exact reports remember the records
+they have counted in bitmaps.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidemark.functions.envelope import decode_changes
 from tidemark.operators.merge import event_rows, merge
 from tidemark.operators.store import ReplicaStore
+from tidemark.streaming.received import ReceivedRecords
 from tidemark.tables import RECORD_ID, TableSpec
 from tidemark.workspace import path_exists
 
@@ -35,7 +37,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class ReplicationTarget:
     """Where one table's stream writes: replica store, quarantine, reports, checkpoint.
 
-    ``recovered`` lists the quarantined records that were applied later.
+    ``recovered`` lists the quarantined records that were applied later; ``received`` tells
+    which records exact reports have counted.
     """
 
     spec: TableSpec
@@ -43,6 +46,7 @@ class ReplicationTarget:
     quarantine: str
     recovered: str
     reports: str
+    received: str
     checkpoint: str
 
     @classmethod
@@ -54,6 +58,7 @@ class ReplicationTarget:
             quarantine=f"{base}/quarantine",
             recovered=f"{base}/recovered",
             reports=f"{base}/reports",
+            received=f"{base}/received",
             checkpoint=f"{base}/_checkpoint",
         )
 
@@ -135,23 +140,23 @@ def start_replication(
 ) -> StreamingQuery:
     """Start one table's replication stream over raw change records (a streaming frame).
 
-    ``dedup_records`` drops repeated broker records across batches with a keyed state
-    store (needed only for exact per-batch counts; the replica merge is idempotent).
+    ``dedup_records`` drops broker records that arrived before, in this batch or an earlier
+    one (needed only for exact per-batch counts; the replica merge is idempotent).
     ``on_batch(batch_id)`` runs after a batch's outputs are written, before its commit.
     """
     stream = records.filter(F.col("topic") == target.spec.topic)
-    if dedup_records:
-        stream = stream.dropDuplicates(RECORD_ID)
+    received = ReceivedRecords(records.sparkSession, target.received) if dedup_records else None
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, target, snapshot_reads=snapshot_reads, write_reports=write_reports)
+        new = batch if received is None else received.unseen(batch, batch_id)
+        apply_batch(new, batch_id, target, snapshot_reads=snapshot_reads, write_reports=write_reports)
         if on_batch is not None:
             on_batch(batch_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", target.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     writer = writer.queryName(f"replicate_{target.spec.name}_{abs(hash(target.checkpoint)) % 10**8}")
-    return start_on_disk(records.sparkSession, writer) if dedup_records else writer.start()
+    return writer.start()
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
