@@ -4,18 +4,23 @@ Brokers deliver records twice now and then, sometimes days apart. To count each
 a stream must remember every record it has had. A bitmap of 32,768 neighbouring offsets takes
 4 KB however many of them have arrived, where a keyed state holds a row of its own for each.
 Bitmaps are merged by OR, so a batch only adds its own, and one that runs again replaces them.
+
+Use ``unseen`` inside ``foreachBatch``. It costs a few small jobs per batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.buckets import BucketedTable
 from tidemark.tables import RECORD_ID
-from tidemark.workspace import path_exists
 
 BLOCK = ["topic", "partition", "block"]
+BITMAPS = (
+    T.StructType().add("topic", T.StringType()).add("partition", T.IntegerType()).add("block", T.LongType()).add("offsets", T.BinaryType())
+)
 #: Batches between two compactions of the bitmaps.
 COMPACT_EVERY = 32
 
@@ -34,16 +39,15 @@ class ReceivedRecords(BucketedTable):
     """The bitmaps of one stream, kept in a folder beside its checkpoint."""
 
     def __init__(self, spark: SparkSession, root: str):
-        schema = spark.createDataFrame([], "topic string, partition int, block bigint, offsets binary").schema
-        super().__init__(spark, root, schema, BLOCK, lambda rows: rows.groupBy(*BLOCK).agg(F.bitmap_or_agg("offsets").alias("offsets")))
-        if not path_exists(spark, self.root):
-            self.create_empty()
+        super().__init__(spark, root, BITMAPS, BLOCK, lambda rows: rows.groupBy(*BLOCK).agg(F.bitmap_or_agg("offsets").alias("offsets")))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of a batch that neither it nor an earlier batch had before.
 
         The batch is noted first. If it stops later and runs again, it gets the same answer.
         """
+        if not self.exists():
+            self.create_empty()
         own = batch.groupBy("topic", "partition", _block()).agg(F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("offsets"))
         self.append(own, batch_id)
         seen = self.read(before_batch=batch_id, keys=self.keys_of(batch_id))
