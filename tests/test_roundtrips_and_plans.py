@@ -87,3 +87,11 @@ def test_read_model_plan_has_no_cartesian_or_single_partition_window(spark, sf00
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_orphan_lines_merge_only_ids_and_without_a_sort(spark, sf001):
+    from tidemark.plans import replicas
+
+    plan = _plan(replicas.replica_orphan_lines(spark, sf001))
+    assert "SortAggregate" not in plan and "max_by(unit_price" not in plan
+    assert plan.count("FileScan") == 6  # a snapshot and the change log for each of three tables
