@@ -59,3 +59,15 @@ def record(topic, key, value, offset, partition=0, ts=None):
 
 def records_df(spark, recs):
     return spark.createDataFrame(recs, CHANGE_RECORD_SCHEMA)
+
+
+def counted(df):
+    """``df``, and a counter of how many of its rows are computed, repeats included."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), seen
